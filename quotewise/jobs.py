@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.operators import metrics as M
+from quotewise.plans import checks as C
+from quotewise.plans import request_reports as Q
+from quotewise.plans import trade_reports as R
 from quotewise.plans.enrich import enrich
 from quotewise.plans.periods import period_totals
+from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
+from quotewise.session import new_work_dir
 from quotewise.sources import tables as T
 from quotewise.sources.requests import parse_requests, reject_requests, side_flags
+from quotewise.sources.static import counterparty_pairs, valid_instruments
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,60 +59,263 @@ def rfq_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _requests(spark, tables_dir),
         T.trade_reports(spark, tables_dir),
         T.successful_trade_reports(spark, tables_dir),
+        materialize_inputs=True,
     )
 
 
-def _metric_job(spark: SparkSession, tables_dir: str, fn, columns: list[str]) -> DataFrame:
+def _metric_columns(spark: SparkSession, tables_dir: str, fn, columns: list[str]) -> DataFrame:
     out = fn(_requests(spark, tables_dir), _history(spark, tables_dir))
     return out.select("line_id", *columns)
 
 
 def entity_trade_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades of the request's entity in its security: today, trailing week and year."""
-    return _metric_job(spark, tables_dir, M.with_entity_trade_counts, M.ENTITY_COUNT_COLUMNS)
+    return _metric_columns(spark, tables_dir, M.with_entity_trade_counts, M.ENTITY_COUNT_COLUMNS)
 
 
 def entity_volume_ytd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date volume of the request's entity in its security."""
-    return _metric_job(spark, tables_dir, M.with_entity_volume_ytd, ["entity_volume_ytd"])
+    return _metric_columns(spark, tables_dir, M.with_entity_volume_ytd, ["entity_volume_ytd"])
 
 
 def customer_security_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer volume in the security over the previous calendar year, month, week."""
-    return _metric_job(spark, tables_dir, M.with_customer_security_volume, M.SECURITY_VOLUME_COLUMNS)
+    return _metric_columns(spark, tables_dir, M.with_customer_security_volume, M.SECURITY_VOLUME_COLUMNS)
 
 
 def customer_trader_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer volume with the trader over the previous calendar year, month, week."""
-    return _metric_job(spark, tables_dir, M.with_customer_trader_volume, M.OVERALL_VOLUME_COLUMNS)
+    return _metric_columns(spark, tables_dir, M.with_customer_trader_volume, M.OVERALL_VOLUME_COLUMNS)
 
 
 def security_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous-week volume-weighted average price of the request's security."""
-    return _metric_job(spark, tables_dir, M.with_security_vwap, ["vwap_week"])
+    return _metric_columns(spark, tables_dir, M.with_security_vwap, ["vwap_week"])
 
 
 def trade_side_bias_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buy/sell volume ratio of customer, trader and security, previous month and week."""
-    return _metric_job(spark, tables_dir, M.with_trade_side_bias, M.BIAS_COLUMNS)
+    return _metric_columns(spark, tables_dir, M.with_trade_side_bias, M.BIAS_COLUMNS)
 
 
 def success_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall share of trade reports that succeeded, on every request."""
-    return _metric_job(spark, tables_dir, M.with_success_rate, ["success_pct"])
+    return _metric_columns(spark, tables_dir, M.with_success_rate, ["success_pct"])
 
 
 def customer_success_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the customer's reports that succeeded with the trader."""
-    return _metric_job(spark, tables_dir, M.with_customer_success_rate, ["customer_success_pct"])
+    return _metric_columns(spark, tables_dir, M.with_customer_success_rate, ["customer_success_pct"])
 
 
 def security_liquidity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful trades of the security in the trailing week and the liquidity flag."""
-    return _metric_job(spark, tables_dir, M.with_security_liquidity, ["liquidity_trades", "is_liquid"])
+    return _metric_columns(spark, tables_dir, M.with_security_liquidity, ["liquidity_trades", "is_liquid"])
 
 
 def period_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds, trades and volume of the seven periods of every request as-of date."""
     dates = _requests(spark, tables_dir).select("as_of").distinct()
     return period_totals(dates, T.trade_reports(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ trade reports
+
+
+def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.trade_reports(spark, tables_dir)
+
+
+def trade_daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll trades up by day and keys into a table partitioned by trade_date."""
+    table_dir = new_work_dir(spark, "trade_daily_rollup")
+    refresh_daily_rollup(_trades(spark, tables_dir), table_dir)
+    return read_daily_rollup(spark, table_dir).select(
+        "trade_date", "security_id", "entity_id", "trader_id", "customer_id",
+        "trades", "volume", "notional", "buy_volume", "sell_volume",
+    )
+
+
+def security_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily market statistics per security."""
+    return R.security_daily_stats(_trades(spark, tables_dir))
+
+
+def security_weekly_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VWAP of every security for every week."""
+    return R.security_weekly_vwap(_trades(spark, tables_dir))
+
+
+def security_liquidity_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day successful trades and liquidity per security and day."""
+    return R.security_liquidity_calendar(T.successful_trade_reports(spark, tables_dir))
+
+
+def customer_monthly_bias_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly buy/sell bias per customer, trader and security."""
+    return R.customer_monthly_bias(T.successful_trade_reports(spark, tables_dir))
+
+
+def entity_ytd_positions_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Year-to-date positions at ``as_of`` (default: the latest trade date)."""
+    trades = _trades(spark, tables_dir)
+    if as_of is None:
+        latest = trades.agg(F.max("trade_date").alias("d")).first()
+        as_of = latest.d.isoformat() if latest and latest.d else "1970-01-01"
+    return R.entity_ytd_positions(trades, as_of)
+
+
+def top_customers_by_security_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten largest customers by volume per security and month."""
+    return R.top_customers_by_security_month(_trades(spark, tables_dir))
+
+
+def security_median_price_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact weekly median price per security."""
+    return R.security_median_price_week(_trades(spark, tables_dir))
+
+
+def security_price_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate monthly price percentiles per security."""
+    return R.security_price_quantiles_approx(_trades(spark, tables_dir))
+
+
+def security_distinct_customers_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per security and month."""
+    return R.security_distinct_customers_approx(_trades(spark, tables_dir))
+
+
+def entity_monthly_volume_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume by entity, month and security with subtotals."""
+    return R.entity_monthly_volume_rollup(_trades(spark, tables_dir))
+
+
+def security_activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per traded security."""
+    return R.security_activity_summary(_trades(spark, tables_dir), T.successful_trade_reports(spark, tables_dir))
+
+
+def customer_activity_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per customer."""
+    return R.customer_activity_profile(_trades(spark, tables_dir), T.successful_trade_reports(spark, tables_dir))
+
+
+def trader_activity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trader activity with the listed name."""
+    return R.trader_activity_report(_trades(spark, tables_dir), T.counterparties(spark, tables_dir))
+
+
+def entity_trader_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed entity: name, traders and trade reports."""
+    return R.entity_trader_roster(T.counterparties(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def late_trade_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades booked after their trade date, per trade date."""
+    return R.late_trade_bookings(_trades(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ checks
+
+
+def trade_report_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine trade rows that break the schema; count them per id and reason."""
+    quarantine = new_work_dir(spark, "trade_report_quarantine")
+    C.failing_trade_rows(_trades(spark, tables_dir)).write.mode("overwrite").parquet(quarantine)
+    return C.trade_report_validate(spark.read.parquet(quarantine))
+
+
+def successful_subset_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful report ids missing from the full trade reports."""
+    return C.successful_subset_check(T.successful_trade_reports(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def trade_counterparty_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades with an unlisted trader or a mismatching entity."""
+    return C.trade_counterparty_check(_trades(spark, tables_dir), T.counterparties(spark, tables_dir))
+
+
+def trade_instrument_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security codes in trades that are not valid listed instruments."""
+    return C.trade_instrument_check(_trades(spark, tables_dir), valid_instruments(T.instruments(spark, tables_dir)))
+
+
+def trade_price_band_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced outside the band around the reference price."""
+    return C.trade_price_band_check(_trades(spark, tables_dir), valid_instruments(T.instruments(spark, tables_dir)))
+
+
+def trade_repeat_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated trade report ids: copies, resends, versions."""
+    return C.trade_repeat_report(_trades(spark, tables_dir))
+
+
+def counterparty_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traders listed more than once in the counterparty list."""
+    return C.counterparty_conflicts(T.counterparties(spark, tables_dir))
+
+
+def instrument_duplicate_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISINs listed more than once among the valid instruments."""
+    return C.instrument_duplicate_listings(valid_instruments(T.instruments(spark, tables_dir)))
+
+
+def rfq_counterparty_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests with an unlisted trader or mismatching entity."""
+    return C.rfq_counterparty_check(_requests(spark, tables_dir), T.counterparties(spark, tables_dir))
+
+
+def rfq_unknown_instruments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests without a valid listed instrument."""
+    return C.rfq_unknown_instruments(_requests(spark, tables_dir), valid_instruments(T.instruments(spark, tables_dir)))
+
+
+# ------------------------------------------------------------------ static lists
+
+
+def counterparty_csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trader and legal entity id of every counterparty row."""
+    return counterparty_pairs(T.counterparties(spark, tables_dir))
+
+
+def instrument_csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISIN and price of instrument rows whose price starts with a digit."""
+    return valid_instruments(T.instruments(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ request reports
+
+
+def rfq_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per as-of day request line counts and accepted request totals."""
+    return Q.rfq_daily_summary(T.rfq_lines(spark, tables_dir))
+
+
+def rfq_reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected request lines per day and reason."""
+    return Q.rfq_reject_reasons(reject_requests(T.rfq_lines(spark, tables_dir)))
+
+
+def rfq_weekly_entity_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly request flow per legal entity."""
+    return Q.rfq_weekly_entity_flow(_requests(spark, tables_dir))
+
+
+def rfq_top_securities_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty most requested securities per month."""
+    return Q.rfq_top_securities_month(_requests(spark, tables_dir))
+
+
+def rfq_heavy_customers_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers sending more than 1% of a month's requests."""
+    return Q.rfq_heavy_customers(_requests(spark, tables_dir))
+
+
+def rfq_illiquid_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's requests that asked for an illiquid security."""
+    return Q.rfq_illiquid_share(_requests(spark, tables_dir), _history(spark, tables_dir))
+
+
+def rfq_price_vs_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quoted price against the previous-week VWAP."""
+    return Q.rfq_price_vs_vwap(_requests(spark, tables_dir), _history(spark, tables_dir))

@@ -38,6 +38,7 @@ from quotewise.functions.periods import (
 )
 from quotewise.operators.range_sums import RangeSum, range_sums
 from quotewise.operators.rollup import NOTIONAL_TYPE, daily_rollup
+from quotewise.session import materialize
 
 ENTITY_SECURITY = ["entity_id", "security_id"]
 CUSTOMER_SECURITY = ["customer_id", "security_id"]
@@ -55,17 +56,24 @@ class TradeHistory:
     """Both trade tables with their daily rollups, built once per job.
 
     The rollups are plain DataFrames; every metric that reads them shares
-    the same plan fragment, so Spark reuses the rollup's shuffle.
+    the same plan fragment.  With ``materialize`` the rollups are written
+    once to the checkpoint folder and every metric reads that copy.
     """
 
     trades: DataFrame
     successful: DataFrame
+    materialize: bool = False
     rollup: DataFrame = field(init=False)
     ok_rollup: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
         self.rollup = daily_rollup(self.trades)
         self.ok_rollup = daily_rollup(self.successful)
+        if self.materialize:
+            # Every metric group reads a different set of rollup columns, so
+            # without a written copy each would rescan and re-aggregate.
+            self.rollup = materialize(self.rollup)
+            self.ok_rollup = materialize(self.ok_rollup)
 
 
 def attach(requests: DataFrame, table: DataFrame, keys: Sequence[str], defaults: dict[str, Column]) -> DataFrame:

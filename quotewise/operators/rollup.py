@@ -35,7 +35,7 @@ def daily_rollup(trades: DataFrame) -> DataFrame:
       volume        sum of last_qty (0 if all null)
       priced_qty    sum of last_qty over rows that also have a price
       notional_dec  exact sum of last_qty * last_px over rows with both
-      buy_volume, sell_volume  sum of last_qty for side 1 and 2
+      buy_volume, sell_volume  sum of last_qty for side 1 and 2 (null if none)
       buy_rows, sell_rows      rows with side 1 or 2 and a quantity
     Rows without a trade date are left out.  A null security or customer is
     a group of its own.
@@ -50,8 +50,8 @@ def daily_rollup(trades: DataFrame) -> DataFrame:
             _sum_long(qty).alias("volume"),
             _sum_long(F.when(px.isNotNull(), qty)).alias("priced_qty"),
             F.coalesce(F.sum(exact_notional(qty, px)), F.lit(0).cast(NOTIONAL_TYPE)).cast(NOTIONAL_TYPE).alias("notional_dec"),
-            _sum_long(F.when(side == 1, qty)).alias("buy_volume"),
-            _sum_long(F.when(side == 2, qty)).alias("sell_volume"),
+            F.sum(F.when(side == 1, qty)).cast("bigint").alias("buy_volume"),
+            F.sum(F.when(side == 2, qty)).cast("bigint").alias("sell_volume"),
             F.count(F.when((side == 1) & has_qty, F.lit(1))).alias("buy_rows"),
             F.count(F.when((side == 2) & has_qty, F.lit(1))).alias("sell_rows"),
         )

@@ -40,6 +40,7 @@ from quotewise.operators.metrics import (
     success_rate_table,
 )
 from quotewise.operators.range_sums import RangeSum, range_sums
+from quotewise.session import materialize
 
 METRIC_COLUMNS = [
     *ENTITY_COUNT_COLUMNS,
@@ -122,15 +123,20 @@ def enrich(
     liquidity_threshold: int = DEFAULT_LIQUIDITY_THRESHOLD,
     since: str | None = None,
     custom: Sequence[CustomMetric] = (),
+    materialize_inputs: bool = False,
 ) -> DataFrame:
     """Add every statistic to every request.
 
     ``requests`` needs trader_id, entity_id, customer_id, security_id and
     as_of; all its columns are kept, in order, followed by ``METRIC_COLUMNS``
     and then any custom metrics.  ``since`` replaces 1 January as the start
-    of the year-to-date volume.
+    of the year-to-date volume.  With ``materialize_inputs`` the requests
+    and both trade rollups are written to the checkpoint folder first, so
+    the metric groups share one computation of each.
     """
-    history = TradeHistory(trades, successful)
+    history = TradeHistory(trades, successful, materialize=materialize_inputs)
+    if materialize_inputs:
+        requests = materialize(requests)
     zero = F.lit(0).cast("bigint")
     dated = ["as_of"]
     out = requests

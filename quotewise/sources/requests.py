@@ -53,7 +53,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     j = F.from_json(line, _TEXT_SCHEMA, _JSON_OPTIONS)
-    parsed = lines.withColumn("_j", j)
+    # The decoded struct comes out of a one-row generator: a later filter on
+    # the reason cannot be pushed below it, so each line is decoded once
+    # instead of once per field the filter reads.
+    parsed = lines.select("*", F.inline(F.array(F.struct(j.alias("_j")))))
 
     def f(k: str) -> Column:
         return F.col(f"_j.{k}")
