@@ -59,7 +59,7 @@ def refresh_daily_rollup(trades: DataFrame, table_dir: str) -> DataFrame:
     # One writer per date keeps one file per partition instead of one per
     # task and date.
     (
-        rolled.repartition("trade_date")
+        rolled.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "trade_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
