@@ -18,7 +18,15 @@ from quotewise.plans import trade_reports as R
 from quotewise.plans.enrich import enrich
 from quotewise.plans.periods import period_totals
 from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
-from quotewise.session import new_work_dir
+from quotewise.plans.backfill import ENRICHED_COLUMNS, backfill_enriched, read_backfill
+from quotewise.plans.history import append_history, read_history, replay, search_history
+from quotewise.plans.trade_feed import load_trade_drops, make_stream_loader, read_loaded_trades, trade_feed_file_audit
+from quotewise.session import materialize, new_work_dir
+from quotewise.sinks.metadata import json_lines_publisher, metadata_json
+from quotewise.sources.requests import REQUEST_COLUMNS
+from quotewise.streaming.rfq import RfqTables, make_batch_handler
+from quotewise.streaming.sources import run_until_caught_up, table_stream
+from quotewise.streaming.tables import read_rows
 from quotewise.sources import tables as T
 from quotewise.sources.requests import parse_requests, reject_requests, side_flags
 from quotewise.sources.static import counterparty_pairs, valid_instruments
@@ -319,3 +327,111 @@ def rfq_illiquid_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfq_price_vs_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quoted price against the previous-week VWAP."""
     return Q.rfq_price_vs_vwap(_requests(spark, tables_dir), _history(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ loads, sinks, history, streams
+
+
+def trades_json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw trade report drops into typed trades, quarantining bad lines."""
+    table_dir = new_work_dir(spark, "trade_drops")
+    load_trade_drops(T.trade_report_lines(spark, tables_dir), table_dir)
+    return read_loaded_trades(spark, table_dir)
+
+
+def trade_feed_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file: lines, blank, loaded, quarantined, missing customer or date."""
+    return trade_feed_file_audit(T.trade_report_lines(spark, tables_dir))
+
+
+def trade_feed_stream_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the trade report drops as a stream into the typed trade table."""
+    work = new_work_dir(spark, "trade_feed_stream")
+    stream = table_stream(spark, T.table_path(tables_dir, "trade_report_lines"))
+    run_until_caught_up(stream, make_stream_loader(work), f"{work}/checkpoint")
+    return read_loaded_trades(spark, work)
+
+
+def metadata_json_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every enriched request as one JSON line; returns what was published."""
+    folder = new_work_dir(spark, "metadata_json")
+    published = materialize(metadata_json(rfq_enrich_job(spark, tables_dir)))
+    json_lines_publisher(folder)(published, 0)
+    return published.select("line_id", "json")
+
+
+def rfq_enrich_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched requests for every as-of day, kept as a table by day."""
+    table_dir = new_work_dir(spark, "rfq_enrich_backfill")
+    backfill_enriched(
+        _requests(spark, tables_dir),
+        T.trade_reports(spark, tables_dir),
+        T.successful_trade_reports(spark, tables_dir),
+        table_dir,
+    )
+    return read_backfill(spark, table_dir)
+
+
+def rfq_history_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every request line once to the request history."""
+    history_dir = new_work_dir(spark, "rfq_history")
+    append_history(T.rfq_lines(spark, tables_dir), history_dir)
+    return read_history(spark, history_dir)
+
+
+def rfq_history_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's accepted requests from the history, numbered oldest first."""
+    history_dir = new_work_dir(spark, "rfq_history")
+    append_history(T.rfq_lines(spark, tables_dir), history_dir)
+    return search_history(read_history(spark, history_dir))
+
+
+def rfq_history_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the commands' requests from the history, enriched as of the replay date."""
+    history_dir = new_work_dir(spark, "rfq_history")
+    append_history(T.rfq_lines(spark, tables_dir), history_dir)
+    return replay(
+        T.replay_commands(spark, tables_dir),
+        read_history(spark, history_dir),
+        T.trade_reports(spark, tables_dir),
+        T.successful_trade_reports(spark, tables_dir),
+        materialize_inputs=True,
+    )
+
+
+def _run_rfq_stream(spark: SparkSession, tables_dir: str, job: str, enrich_requests: bool) -> RfqTables:
+    work = new_work_dir(spark, job)
+    tables = RfqTables(f"{work}/tables")
+    history = None
+    publisher = None
+    if enrich_requests:
+        history = _history(spark, tables_dir)
+        history = M.TradeHistory(history.trades, history.successful, materialize=True)
+        publisher = json_lines_publisher(f"{work}/published")
+    stream = table_stream(spark, T.table_path(tables_dir, "rfq_lines"))
+    run_until_caught_up(stream, make_batch_handler(tables, history, publisher), f"{work}/checkpoint")
+    return tables
+
+
+def rfq_stream_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request lines read as a stream into typed requests, each line id once."""
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_source", enrich_requests=False)
+    return read_rows(spark, tables.requests, REQUEST_COLUMNS)
+
+
+def rfq_stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job: stream, parse, enrich, publish and quarantine."""
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_enrich", enrich_requests=True)
+    return read_rows(spark, tables.enriched, ENRICHED_COLUMNS)
+
+
+def rfq_stream_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of rejected lines per as-of day and reason."""
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_reject_counts", enrich_requests=False)
+    return read_rows(spark, tables.reject_counts, ["as_of", "reason", "lines"])
+
+
+def rfq_stream_hourly_security_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests per security and arrival hour, from the stream."""
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_hourly_security_counts", enrich_requests=False)
+    return read_rows(spark, tables.hourly_counts, ["window_start", "security_id", "requests", "buys", "sells"])

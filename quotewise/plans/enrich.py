@@ -137,6 +137,18 @@ def enrich(
     history = TradeHistory(trades, successful, materialize=materialize_inputs)
     if materialize_inputs:
         requests = materialize(requests)
+    return enrich_with_history(requests, history, liquidity_threshold, since, custom)
+
+
+def enrich_with_history(
+    requests: DataFrame,
+    history: TradeHistory,
+    liquidity_threshold: int = DEFAULT_LIQUIDITY_THRESHOLD,
+    since: str | None = None,
+    custom: Sequence[CustomMetric] = (),
+) -> DataFrame:
+    """``enrich`` with trade rollups built once and shared, for example by
+    every micro-batch of a stream or every chunk of a backfill."""
     zero = F.lit(0).cast("bigint")
     dated = ["as_of"]
     out = requests

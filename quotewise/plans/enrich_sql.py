@@ -19,7 +19,7 @@ _PERIOD_COLUMNS = """
     CAST(as_of - INTERVAL 12 MONTH AS DATE) + 1 AS ty_start
 """
 
-ENRICHED_REQUESTS_FROM_PARSED_SQL = f"""
+_ENRICHED_TEMPLATE = f"""
 WITH r AS (SELECT *, {_PERIOD_COLUMNS} FROM requests),
 m AS (
 SELECT r.*,
@@ -80,7 +80,7 @@ SELECT r.*,
      AND t.trade_date BETWEEN r.as_of - 6 AND r.as_of) AS liquidity_trades
 FROM r
 )
-SELECT line_id, received_at, as_of, rfq_id, security_id, trader_id, entity_id, quantity, price, side, customer_id,
+SELECT LEAD_COLUMNS, as_of, rfq_id, security_id, trader_id, entity_id, quantity, price, side, customer_id,
   entity_trades_today, entity_trades_week, entity_trades_year, entity_volume_ytd,
   security_volume_year, security_volume_month, security_volume_week,
   overall_volume_year, overall_volume_month, overall_volume_week, vwap_week,
@@ -98,4 +98,13 @@ SELECT line_id, received_at, as_of, rfq_id, security_id, trader_id, entity_id, q
 FROM m
 """
 
+
+
+def enriched_requests_from_parsed_sql(lead_columns: str = "line_id, received_at") -> str:
+    """Enrichment of a ``requests`` view; ``lead_columns`` come first."""
+    return _ENRICHED_TEMPLATE.replace("LEAD_COLUMNS", lead_columns)
+
+
+ENRICHED_REQUESTS_FROM_PARSED_SQL = enriched_requests_from_parsed_sql()
+
 ENRICHED_REQUESTS_SQL = f"WITH requests AS ({ACCEPTED_REQUESTS_SQL}) SELECT * FROM ({ENRICHED_REQUESTS_FROM_PARSED_SQL})"

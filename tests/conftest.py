@@ -63,7 +63,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 

@@ -8,9 +8,11 @@ import pytest
 from quotewise import jobs
 from quotewise.plans import checks_sql as C
 from quotewise.plans import enrich_sql as E
+from quotewise.plans import history_sql as H
 from quotewise.plans import request_reports_sql as Q
 from quotewise.plans import trade_reports_sql as R
 from quotewise.sources import requests_sql as P
+from quotewise.sources import trade_lines_sql as L
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -72,6 +74,17 @@ CASES = {
     "rfq_top_securities_month": (jobs.rfq_top_securities_month_job, Q.RFQ_TOP_SECURITIES_MONTH_SQL),
     "rfq_illiquid_share": (jobs.rfq_illiquid_share_job, Q.RFQ_ILLIQUID_SHARE_SQL),
     "rfq_price_vs_vwap": (jobs.rfq_price_vs_vwap_job, Q.RFQ_PRICE_VS_VWAP_SQL),
+    "trades_json_scan": (jobs.trades_json_scan_job, L.TRADES_JSON_SCAN_SQL),
+    "trade_feed_file_audit": (jobs.trade_feed_file_audit_job, L.TRADE_FEED_FILE_AUDIT_SQL),
+    "trade_feed_stream_load": (jobs.trade_feed_stream_load_job, L.TRADES_JSON_SCAN_SQL),
+    "rfq_enrich_backfill": (jobs.rfq_enrich_backfill_job, E.ENRICHED_REQUESTS_SQL),
+    "rfq_history_append": (jobs.rfq_history_append_job, H.RFQ_HISTORY_SQL),
+    "rfq_history_search": (jobs.rfq_history_search_job, H.RFQ_HISTORY_SEARCH_SQL),
+    "rfq_history_replay": (jobs.rfq_history_replay_job, H.RFQ_HISTORY_REPLAY_SQL),
+    "rfq_stream_source": (jobs.rfq_stream_source_job, P.ACCEPTED_REQUESTS_SQL),
+    "rfq_stream_enrich": (jobs.rfq_stream_enrich_job, E.ENRICHED_REQUESTS_SQL),
+    "rfq_stream_reject_counts": (jobs.rfq_stream_reject_counts_job, H.RFQ_STREAM_REJECT_COUNTS_SQL),
+    "rfq_stream_hourly_security_counts": (jobs.rfq_stream_hourly_security_counts_job, H.RFQ_HOURLY_SECURITY_COUNTS_SQL),
 }
 
 
