@@ -15,7 +15,11 @@ from quotewise.operators import metrics as M
 from quotewise.plans import checks as C
 from quotewise.plans import request_reports as Q
 from quotewise.plans import trade_reports as R
-from quotewise.plans.enrich import enrich
+from quotewise.ml.segments import customer_segments
+from quotewise.ml.success_model import train_and_score
+from quotewise.plans.enrich import CustomMetric, enrich
+from quotewise.plans.synthetic import synthetic_trades
+from quotewise.sinks.trade_reports import export_reports, numbered_reports
 from quotewise.plans.periods import period_totals
 from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
 from quotewise.plans.backfill import ENRICHED_COLUMNS, backfill_enriched, read_backfill
@@ -435,3 +439,55 @@ def rfq_stream_hourly_security_counts_job(spark: SparkSession, tables_dir: str)
     """Accepted requests per security and arrival hour, from the stream."""
     tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_hourly_security_counts", enrich_requests=False)
     return read_rows(spark, tables.hourly_counts, ["window_start", "security_id", "requests", "buys", "sells"])
+
+
+# ------------------------------------------------------------------ generator, export, custom metric, models
+
+
+def synthetic_trades_job(spark: SparkSession, tables_dir: str, seed: int = 42, end_time: str = "2025-01-01T00:00:00") -> DataFrame:
+    """Seeded trade reports for every counterparty and instrument pair."""
+    return synthetic_trades(
+        counterparty_pairs(T.counterparties(spark, tables_dir)),
+        valid_instruments(T.instruments(spark, tables_dir)),
+        seed=seed,
+        end_time=end_time,
+    )
+
+
+def trade_report_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade reports as FIX-style JSON lines numbered in booking order; also
+    written to a folder in that order."""
+    numbered = materialize(numbered_reports(T.trade_reports(spark, tables_dir)))
+    export_reports(numbered, new_work_dir(spark, "trade_report_export"))
+    return numbered
+
+
+def custom_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched requests plus two user statistics: the customer's trades in
+    the security last month, and the largest single trade in the security
+    last week."""
+    custom = [
+        CustomMetric("customer_security_trades_month", ["customer_id", "security_id"], "previous_month", value=F.lit(1), default=0),
+        CustomMetric("largest_trade_week", ["security_id"], "previous_week", aggregate=F.max("last_qty")),
+    ]
+    return enrich(
+        _requests(spark, tables_dir),
+        T.trade_reports(spark, tables_dir),
+        T.successful_trade_reports(spark, tables_dir),
+        custom=custom,
+        materialize_inputs=True,
+    )
+
+
+def trade_success_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on reports before mid-2024 and score the later report ids."""
+    return train_and_score(
+        T.trade_reports(spark, tables_dir),
+        T.successful_trade_reports(spark, tables_dir),
+        new_work_dir(spark, "trade_success_model"),
+    )
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered by trading profile."""
+    return customer_segments(T.trade_reports(spark, tables_dir), T.successful_trade_reports(spark, tables_dir))
