@@ -30,7 +30,7 @@ from quotewise.sinks.metadata import json_lines_publisher, metadata_json
 from quotewise.sources.requests import REQUEST_COLUMNS
 from quotewise.streaming.rfq import RfqTables, make_batch_handler
 from quotewise.streaming.sources import run_until_caught_up, table_stream
-from quotewise.streaming.tables import read_rows
+from quotewise.streaming.tables import append_new_rows, read_rows
 from quotewise.sources import tables as T
 from quotewise.sources.requests import parse_requests, reject_requests, side_flags
 from quotewise.sources.static import counterparty_pairs, valid_instruments
@@ -53,8 +53,11 @@ def rfq_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfq_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request lines that cannot be used, with the reason."""
-    return reject_requests(T.rfq_lines(spark, tables_dir))
+    """Request lines that cannot be used, with the reason, written to a
+    quarantine table (partitioned by arrival month) and read back."""
+    quarantine = new_work_dir(spark, "rfq_quarantine")
+    append_new_rows(reject_requests(T.rfq_lines(spark, tables_dir)), quarantine, key="line_id", date_col="received_at", batch_id=0)
+    return read_rows(spark, quarantine, ["line_id", "received_at", "line", "reason"])
 
 
 def rfq_side_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,11 +31,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back.
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Used for intermediate tables that several branches of one plan read
-    (request parses, trade rollups): they are computed once, and the
-    written copy survives the loss of the executors that made it.
+    (request parses, trade rollups): they are computed once, the written
+    copy survives the loss of the executors that made it, and readers get
+    Parquet column pruning and filter pushdown.  (An RDD checkpoint would
+    compute an uncached input twice and read back without pruning.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
