@@ -9,8 +9,8 @@ nothing is enriched, published or counted twice.  The as-of date of a
 request is the UTC date of its arrival, never the wall clock.
 
 Running counts (rejects per day and reason, requests per security and hour)
-are recomputed from the stored rows for just the months the batch touched,
-and written over those months' partitions: exact, whatever the delay of a
+are recomputed from the stored rows for just the days the batch touched,
+and written over those days' partitions: exact, whatever the delay of a
 late line, with no unbounded streaming state.
 """
 
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from quotewise.functions.periods import utc_date
 from quotewise.operators.metrics import DEFAULT_LIQUIDITY_THRESHOLD, TradeHistory
 from quotewise.plans.enrich import enrich_with_history
+from quotewise.session import materialize
 from quotewise.sinks.metadata import Publisher, metadata_json
 from quotewise.sources.requests import REQUEST_COLUMNS, classify_lines, is_buy, is_sell
-from quotewise.streaming.tables import DATE_PART, append_new_rows, table_exists
+from quotewise.streaming.tables import DATE_PART, _writers, append_new_rows, table_exists
 
 REJECT_COLUMNS = ["line_id", "received_at", "line", "reason"]
 
@@ -78,32 +79,33 @@ def ingest_batch(lines: DataFrame, batch_id: int, tables: RfqTables) -> tuple[Da
     return accepted, rejected
 
 
-def _touched_months(df: DataFrame) -> list:
-    return [r[0] for r in df.select(F.trunc(utc_date(F.col("received_at")), "month")).distinct().collect()]
+def _touched_days(df: DataFrame) -> list:
+    return [r[0] for r in df.select(utc_date(F.col("received_at"))).distinct().collect()]
 
 
-def _overwrite_months(df: DataFrame, folder: str) -> None:
+def _overwrite_days(df: DataFrame, folder: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.repartition(_writers(df), DATE_PART)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PART)
         .parquet(folder)
     )
 
 
-def reject_counts_for(spark: SparkSession, tables: RfqTables, months: list) -> DataFrame:
-    stored = spark.read.parquet(tables.rejects).where(F.col(DATE_PART).isin(months))
+def reject_counts_for(spark: SparkSession, tables: RfqTables, days: list) -> DataFrame:
+    stored = spark.read.parquet(tables.rejects).where(F.col(DATE_PART).isin(days))
     return stored.groupBy(utc_date(F.col("received_at")).alias("as_of"), "reason", DATE_PART).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def update_reject_counts(spark: SparkSession, new_rejects: DataFrame, tables: RfqTables) -> None:
-    months = _touched_months(new_rejects)
-    if months and table_exists(spark, tables.rejects):
-        _overwrite_months(reject_counts_for(spark, tables, months), tables.reject_counts)
+    days = _touched_days(new_rejects)
+    if days and table_exists(spark, tables.rejects):
+        _overwrite_days(reject_counts_for(spark, tables, days), tables.reject_counts)
 
 
-def hourly_counts_for(spark: SparkSession, tables: RfqTables, months: list) -> DataFrame:
-    stored = spark.read.parquet(tables.requests).where(F.col(DATE_PART).isin(months) & F.col("security_id").isNotNull())
+def hourly_counts_for(spark: SparkSession, tables: RfqTables, days: list) -> DataFrame:
+    stored = spark.read.parquet(tables.requests).where(F.col(DATE_PART).isin(days) & F.col("security_id").isNotNull())
     return stored.groupBy(F.date_trunc("hour", F.col("received_at")).alias("window_start"), "security_id", F.col(DATE_PART)).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_buy(F.col("side")), F.lit(1))).alias("buys"),
@@ -112,9 +114,9 @@ def hourly_counts_for(spark: SparkSession, tables: RfqTables, months: list) -> D
 
 
 def update_hourly_counts(spark: SparkSession, new_requests: DataFrame, tables: RfqTables) -> None:
-    months = _touched_months(new_requests)
-    if months and table_exists(spark, tables.requests):
-        _overwrite_months(hourly_counts_for(spark, tables, months), tables.hourly_counts)
+    days = _touched_days(new_requests)
+    if days and table_exists(spark, tables.requests):
+        _overwrite_days(hourly_counts_for(spark, tables, days), tables.hourly_counts)
 
 
 def enrich_batch(
@@ -127,10 +129,13 @@ def enrich_batch(
 ) -> None:
     """Enrich the batch's new requests, store them and publish their JSON."""
     spark = new_requests.sparkSession
-    enriched = enrich_with_history(new_requests, history, liquidity_threshold=threshold)
-    out = enriched.withColumn(DATE_PART, F.trunc(F.col("as_of"), "month")).withColumn("batch_id", F.lit(str(batch_id)))
+    # The stored batch spans one file per day; every metric group reads the
+    # requests, so they are written once as a compact copy first.
+    enriched = enrich_with_history(materialize(new_requests), history, liquidity_threshold=threshold)
+    out = enriched.withColumn(DATE_PART, F.col("as_of")).withColumn("batch_id", F.lit(str(batch_id)))
     (
-        out.write.mode("overwrite")
+        out.repartition(_writers(out), DATE_PART)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PART, "batch_id")
         .parquet(tables.enriched)

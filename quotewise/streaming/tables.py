@@ -1,13 +1,14 @@
-"""Idempotent appends to tables partitioned by month and batch.
+"""Idempotent appends to tables partitioned by day and batch.
 
 A streaming micro-batch (or a batch job run again after a stop) must not
-store a key twice.  Rows are written under (month, batch) partitions with
+store a key twice.  Rows are written under (day, batch) partitions with
 dynamic partition overwrite, so rerunning a batch replaces exactly what it
 wrote; before writing, keys already stored by other batches are removed with
-an anti-join that reads only the month partitions the new rows fall in.
-Copies of a key must share its date, which holds for repeated deliveries of
-the same line.  Months rather than days keep the number of partitions, and
-of small files per micro-batch, low.
+an anti-join that reads only the key column of the day partitions the new
+rows fall in (a live micro-batch touches one or two days).  Copies of a key
+must share its date, which holds for repeated deliveries of the same line.
+Each day of a batch is written by one task, so a batch adds one file per day
+it touches.
 """
 
 from __future__ import annotations
@@ -17,10 +18,16 @@ from pyspark.sql import functions as F
 
 from quotewise.functions.periods import utc_date
 
-DATE_PART = "part_month"
+DATE_PART = "part_date"
 BATCH_PART = "batch_id"
 
 
+def _writers(df: DataFrame) -> int:
+    """Write tasks for a partitioned write: the shuffle partition count, given
+    explicitly so adaptive execution does not fold all days into one task."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one data file or partition folder."""
     jvm = spark.sparkContext._jvm
@@ -34,12 +41,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def append_new_rows(rows: DataFrame, table_dir: str, key: str, date_col: str, batch_id: int | str) -> DataFrame:
     """Write the rows whose key is not yet stored; return them, read back.
 
-    ``date_col`` (a date or timestamp, UTC) chooses the month partition.
+    ``date_col`` (a date or timestamp, UTC) chooses the day partition.
     """
     spark = rows.sparkSession
     batch = str(batch_id)
     d = F.col(date_col)
-    part = F.trunc(d if dict(rows.dtypes)[date_col] == "date" else utc_date(d), "month")
+    part = d if dict(rows.dtypes)[date_col] == "date" else utc_date(d)
     fresh = rows.withColumn(DATE_PART, part).dropDuplicates([key])
     if table_exists(spark, table_dir):
         dates = [r[0] for r in fresh.select(DATE_PART).distinct().collect()]
@@ -51,7 +58,8 @@ def append_new_rows(rows: DataFrame, table_dir: str, key: str, date_col: str, ba
         fresh = fresh.join(stored, key, "left_anti")
     out = fresh.withColumn(BATCH_PART, F.lit(batch))
     (
-        out.write.mode("overwrite")
+        out.repartition(_writers(out), DATE_PART)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PART, BATCH_PART)
         .parquet(table_dir)
