@@ -22,6 +22,7 @@ from quotewise.plans.synthetic import synthetic_trades
 from quotewise.sinks.trade_reports import export_reports, numbered_reports
 from quotewise.plans.periods import period_totals
 from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
+from quotewise.plans.components import trading_components
 from quotewise.plans.backfill import ENRICHED_COLUMNS, backfill_enriched, read_backfill
 from quotewise.plans.history import append_history, read_history, replay, search_history
 from quotewise.plans.trade_feed import load_trade_drops, make_stream_loader, read_loaded_trades, trade_feed_file_audit
@@ -494,3 +495,8 @@ def trade_success_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered by trading profile."""
     return customer_segments(T.trade_reports(spark, tables_dir), T.successful_trade_reports(spark, tables_dir))
+
+
+def counterparty_trading_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and traders grouped into components linked through trades."""
+    return trading_components(T.trade_reports(spark, tables_dir))

@@ -159,3 +159,16 @@ SELECT trade_date, security_id, entity_id, trader_id, customer_id, count(*) AS t
 FROM trade_reports WHERE trade_date IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
+
+TRADING_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT customer_id AS c, trader_id AS t FROM trade_reports WHERE customer_id IS NOT NULL
+), reach(c, root) AS (
+  SELECT DISTINCT c, c FROM edges
+  UNION
+  SELECT e2.c, r.root FROM reach r JOIN edges e1 ON e1.c = r.c JOIN edges e2 ON e2.t = e1.t
+), comp AS (SELECT c, min(root) AS component_id FROM reach GROUP BY c)
+SELECT 'customer' AS node_type, c AS node_id, component_id FROM comp
+UNION ALL
+SELECT 'trader', e.t, min(comp.component_id) FROM edges e JOIN comp ON comp.c = e.c GROUP BY e.t
+"""

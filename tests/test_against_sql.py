@@ -56,6 +56,7 @@ CASES = {
     "trader_activity_report": (jobs.trader_activity_report_job, R.TRADER_ACTIVITY_REPORT_SQL),
     "entity_trader_roster": (jobs.entity_trader_roster_job, R.ENTITY_TRADER_ROSTER_SQL),
     "late_trade_bookings": (jobs.late_trade_bookings_job, R.LATE_TRADE_BOOKINGS_SQL),
+    "counterparty_trading_components": (jobs.counterparty_trading_components_job, R.TRADING_COMPONENTS_SQL),
     "trade_report_validate": (jobs.trade_report_validate_job, C.TRADE_REPORT_VALIDATE_SQL),
     "successful_subset_check": (jobs.successful_subset_check_job, C.SUCCESSFUL_SUBSET_CHECK_SQL),
     "trade_counterparty_check": (jobs.trade_counterparty_check_job, C.TRADE_COUNTERPARTY_CHECK_SQL),

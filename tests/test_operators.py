@@ -64,3 +64,20 @@ def test_numbering_whole_table(spark):
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id bigint, t bigint")
     got = [r.id for r in number_within_groups(df, [], [F.col("t"), F.col("id")], name="pos", partitions=5).orderBy("pos").collect()]
     assert got == [i for _, i in sorted(((i * 7919) % 1000, i) for i in range(1000))]
+
+
+def test_components_converge_on_a_long_chain(spark):
+    from quotewise.plans.components import trading_components
+
+    # made-up chain c0 - t0 - c1 - t1 - ... needs many rounds; plus a separate pair
+    n = 12
+    rows = [(i, 1000 + i) for i in range(n)] + [(i + 1, 1000 + i) for i in range(n)] + [(500, 2000)]
+    trades = spark.createDataFrame([(c * 7 % 13 + 100 * (c == 500), t) for c, t in rows], "customer_id bigint, trader_id bigint")
+    got = {(r.node_type, r.node_id): r.component_id for r in trading_components(trades).collect()}
+    mapped = {c: c * 7 % 13 + 100 * (c == 500) for c in list(range(n + 1)) + [500]}
+    chain_min = min(mapped[c] for c in range(n + 1))
+    for c in range(n + 1):
+        assert got[("customer", mapped[c])] == chain_min
+    for i in range(n):
+        assert got[("trader", 1000 + i)] == chain_min
+    assert got[("trader", 2000)] == got[("customer", mapped[500])] == mapped[500]
