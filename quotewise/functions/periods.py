@@ -84,3 +84,8 @@ def week_start(d: Column) -> Column:
 def month_start(d: Column) -> Column:
     """First day of the date's month."""
     return _month_start(d)
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the whole UTC hour containing a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

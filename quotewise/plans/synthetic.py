@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.functions.periods import utc_date
+
 # Fixed fields of a generated trade capture report.
 MSG_TYPE = 35
 PREVIOUSLY_REPORTED = "N"
@@ -101,7 +103,7 @@ def synthetic_trades(
         F.lit(SECURITY_ID_SOURCE).cast("int").alias("security_id_source"),
         ((F.pmod(draw(4, F.col("_i")), F.lit(10)) + 1) * QTY_STEP).cast("bigint").alias("last_qty"),
         ((px * 1000).cast("long") / F.lit(1000.0)).alias("last_px"),
-        F.to_date(ts).alias("trade_date"),
+        utc_date(ts).alias("trade_date"),
         ts.alias("transact_time"),
         F.lit(NO_SIDES).cast("int").alias("no_sides"),
         (F.pmod(draw(5, F.col("_i")), F.lit(2)) + 1).cast("bigint").alias("side"),

@@ -306,8 +306,12 @@ def entity_trader_roster(counterparties: DataFrame, trades: DataFrame) -> DataFr
 def late_trade_bookings(trades: DataFrame) -> DataFrame:
     """Per trade date: trades, trades booked on a later day, longest delay."""
     tt = F.col("transact_time")
-    booked = F.when(tt.rlike(r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.try_to_timestamp(tt, F.lit("yyyyMMdd-HH:mm:ss")))
-    rows = trades.select("trade_date", F.to_date(booked).alias("_booked")).where(_nn("trade_date", "_booked"))
+    # The date part is read as a calendar date and the time part checked by
+    # pattern, so the session time zone (and its daylight-saving gaps) plays
+    # no part.
+    shaped = tt.rlike(r"^[0-9]{8}-([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    booked = F.when(shaped, F.try_to_date(F.substring(tt, 1, 8), "yyyyMMdd"))
+    rows = trades.select("trade_date", booked.alias("_booked")).where(_nn("trade_date", "_booked"))
     delay = F.datediff(F.col("_booked"), F.col("trade_date"))
     return rows.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("trades"),

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.functions.periods import utc_date
+from quotewise.functions.periods import utc_date, utc_hour_start
 from quotewise.operators.metrics import DEFAULT_LIQUIDITY_THRESHOLD, TradeHistory
 from quotewise.plans.enrich import enrich_with_history
 from quotewise.session import materialize
@@ -106,7 +106,7 @@ def update_reject_counts(spark: SparkSession, new_rejects: DataFrame, tables: Rf
 
 def hourly_counts_for(spark: SparkSession, tables: RfqTables, days: list) -> DataFrame:
     stored = spark.read.parquet(tables.requests).where(F.col(DATE_PART).isin(days) & F.col("security_id").isNotNull())
-    return stored.groupBy(F.date_trunc("hour", F.col("received_at")).alias("window_start"), "security_id", F.col(DATE_PART)).agg(
+    return stored.groupBy(utc_hour_start(F.col("received_at")).alias("window_start"), "security_id", F.col(DATE_PART)).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_buy(F.col("side")), F.lit(1))).alias("buys"),
         F.count(F.when(is_sell(F.col("side")), F.lit(1))).alias("sells"),
