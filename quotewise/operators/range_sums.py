@@ -9,13 +9,14 @@ is a quadratic number of pairs.  Instead we use prefix sums:
 
 Both the facts and the range boundaries are put in one table, hash
 partitioned by the match keys, and a running sum ordered by date gives P at
-every boundary row.  Each boundary row carries a +1/-1 coefficient per output
+every boundary row.  Facts are first summed per (keys, day), so the window
+never sees more than one fact row per key and day.  Each boundary row carries a +1/-1 coefficient per output
 so a final aggregate by (keys, as_of) yields all range sums at once.  The
 aggregate reuses the window's partitioning, so the whole operator costs one
-shuffle of facts plus boundaries.  Per key the window holds at most one row
+shuffle of the daily facts plus boundaries (after the daily pre-aggregation
+and the distinct of the points).  Per key the window holds at most one row
 per fact day plus a few boundary rows per requested as-of day, so even a key
-that carries a third of all trades stays bounded by the calendar once the
-facts are rolled up by day.
+that carries a third of all trades stays bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -96,9 +97,17 @@ def range_sums(
         *[F.lit(None).cast(facts.schema[m].dataType).alias(m) for m in measures],
     )
 
-    fact_rows = facts.where(not_null & F.col(date_col).isNotNull()).select(
+    # One row per (keys, day) before the window: the grouping shuffle spreads
+    # a busy key over many tasks by day, and the window then holds at most
+    # one fact row per calendar day of the key.
+    daily = (
+        facts.where(not_null & F.col(date_col).isNotNull())
+        .groupBy(*keys, F.col(date_col).alias(_DATE))
+        .agg(*[F.sum(m).cast(facts.schema[m].dataType).alias(m) for m in measures])
+    )
+    fact_rows = daily.select(
         *keys,
-        F.col(date_col).alias(_DATE),
+        _DATE,
         F.lit(0).alias(_KIND),
         F.lit(None).cast(points.schema[as_of_col].dataType).alias(as_of_col),
         *[F.lit(0).alias(c) for c in coef_names],

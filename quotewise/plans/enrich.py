@@ -189,15 +189,17 @@ def enrich_with_history(
         },
     )
     ok, total = customer_success_tables(history)
+    # Keyed by as_of too, like every other group, so that a busy customer's
+    # requests spread over many join partitions by day.
     pairs = (
-        requests.where(F.col("customer_id").isNotNull() & F.col("trader_id").isNotNull())
-        .select(*CUSTOMER_TRADER)
+        requests.where(F.col("customer_id").isNotNull() & F.col("trader_id").isNotNull() & F.col("as_of").isNotNull())
+        .select(*CUSTOMER_TRADER, "as_of")
         .distinct()
         .join(total, "customer_id", "left")
         .join(ok, CUSTOMER_TRADER, "left")
-        .select(*CUSTOMER_TRADER, customer_success_column(F.col("_cs_ok"), F.col("_cs_all")).alias("customer_success_pct"))
+        .select(*CUSTOMER_TRADER, "as_of", customer_success_column(F.col("_cs_ok"), F.col("_cs_all")).alias("customer_success_pct"))
     )
-    out = attach(out, pairs, CUSTOMER_TRADER, {"customer_success_pct": F.col("customer_success_pct")})
+    out = attach(out, pairs, CUSTOMER_TRADER + dated, {"customer_success_pct": F.col("customer_success_pct")})
     # success_rate_table has exactly one row: a bounded broadcast.
     out = out.crossJoin(F.broadcast(success_rate_table(history)))
 
