@@ -10,13 +10,13 @@ is a quadratic number of pairs.  Instead we use prefix sums:
 Both the facts and the range boundaries are put in one table, hash
 partitioned by the match keys, and a running sum ordered by date gives P at
 every boundary row.  Facts are first summed per (keys, day), so the window
-never sees more than one fact row per key and day.  Each boundary row carries a +1/-1 coefficient per output
-so a final aggregate by (keys, as_of) yields all range sums at once.  The
-aggregate reuses the window's partitioning, so the whole operator costs one
-shuffle of the daily facts plus boundaries (after the daily pre-aggregation
-and the distinct of the points).  Per key the window holds at most one row
-per fact day plus a few boundary rows per requested as-of day, so even a key
-that carries a third of all trades stays bounded by the calendar.
+never sees more than one fact row per key and day.  Each boundary row carries
+its period's index and a sign (+1 at the last day, -1 at the day before the
+first), so a final aggregate by (keys, as_of) yields all range sums at once.
+The aggregate reuses the window's partitioning.  Per key the window holds at
+most one row per fact day plus two rows per period and requested as-of day,
+so even a key that carries a third of all trades stays bounded by the
+calendar.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions.periods import PERIODS, Bound
 
 _DATE = "_rs_date"
 _KIND = "_rs_kind"  # 0 = fact row, 1 = boundary row
+_PERIOD = "_rs_period"
+_SIGN = "_rs_sign"
 
 
 @dataclass(frozen=True)
@@ -74,26 +76,35 @@ def range_sums(
         .distinct()
     )
 
-    # One coefficient column per output; boundary rows only set their own.
-    coef_names = [f"_rs_c{i}" for i in range(len(outputs))]
+    # Distinct periods, each evaluated once per point; a boundary row carries
+    # its date, the index of its period and +1 (last day) or -1 (day before
+    # the first).  An empty period (first day after last) gets sign 0.
+    periods: list[tuple[Bound, Bound]] = []
+    index_of: list[int] = []
+    for out in outputs:
+        b = out.bounds()
+        if b not in periods:
+            periods.append(b)
+        index_of.append(periods.index(b))
     d = F.col(as_of_col)
-    boundaries: list[Column] = []
-    for i, out in enumerate(outputs):
-        start_fn, end_fn = out.bounds()
-        start, end = start_fn(d), end_fn(d)
-        nonempty = start <= end
-        for bdate, sign in ((end, 1), (F.date_sub(start, 1), -1)):
-            coefs = [
-                (F.when(nonempty, F.lit(sign)).otherwise(F.lit(0)) if j == i else F.lit(0)).alias(c)
-                for j, c in enumerate(coef_names)
-            ]
-            boundaries.append(F.struct(bdate.alias(_DATE), *coefs))
-    bound_rows = pts.select(*keys, as_of_col, F.explode(F.array(*boundaries)).alias("_rs_b")).select(
+    bounded = pts.select(
         *keys,
-        F.col(f"_rs_b.{_DATE}").alias(_DATE),
+        as_of_col,
+        *[col for i, (s_fn, e_fn) in enumerate(periods) for col in (s_fn(d).alias(f"_rs_s{i}"), e_fn(d).alias(f"_rs_e{i}"))],
+    )
+    structs = []
+    for i in range(len(periods)):
+        first, last = F.col(f"_rs_s{i}"), F.col(f"_rs_e{i}")
+        live = first <= last
+        structs.append(F.struct(last.alias(_DATE), F.lit(i).alias(_PERIOD), F.when(live, 1).otherwise(0).alias(_SIGN)))
+        structs.append(F.struct(F.date_sub(first, 1).alias(_DATE), F.lit(i).alias(_PERIOD), F.when(live, -1).otherwise(0).alias(_SIGN)))
+    bound_rows = bounded.select(*keys, as_of_col, F.inline(F.array(*structs))).select(
+        *keys,
+        _DATE,
         F.lit(1).alias(_KIND),
-        F.col(as_of_col),
-        *[F.col(f"_rs_b.{c}").alias(c) for c in coef_names],
+        as_of_col,
+        _PERIOD,
+        _SIGN,
         *[F.lit(None).cast(facts.schema[m].dataType).alias(m) for m in measures],
     )
 
@@ -110,7 +121,8 @@ def range_sums(
         _DATE,
         F.lit(0).alias(_KIND),
         F.lit(None).cast(points.schema[as_of_col].dataType).alias(as_of_col),
-        *[F.lit(0).alias(c) for c in coef_names],
+        F.lit(-1).alias(_PERIOD),
+        F.lit(0).alias(_SIGN),
         *[F.col(m) for m in measures],
     )
 
@@ -123,11 +135,15 @@ def range_sums(
         *keys,
         _KIND,
         as_of_col,
-        *coef_names,
+        _PERIOD,
+        _SIGN,
         *[F.coalesce(F.sum(m).over(w), F.lit(0).cast(facts.schema[m].dataType)).alias(f"_rs_p_{m}") for m in measures],
     )
     aggs = [
-        F.sum(F.col(c) * F.col(f"_rs_p_{out.measure}")).cast(facts.schema[out.measure].dataType).alias(out.name)
-        for c, out in zip(coef_names, outputs)
+        F.coalesce(
+            F.sum(F.when(F.col(_PERIOD) == i, F.col(_SIGN) * F.col(f"_rs_p_{out.measure}"))),
+            F.lit(0),
+        ).cast(facts.schema[out.measure].dataType).alias(out.name)
+        for i, out in zip(index_of, outputs)
     ]
     return running.where(F.col(_KIND) == 1).groupBy(*keys, as_of_col).agg(*aggs)
