@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and the
+"""Independent SQL (DuckDB dialect) for the data-quality checks and the
 static-list scans."""
 
 from quotewise.sources.requests_sql import ACCEPTED_REQUESTS_SQL

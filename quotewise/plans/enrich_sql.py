@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enriched requests.
+"""Independent SQL (DuckDB dialect) for the enriched requests.
 
 A direct statement of each statistic as a correlated aggregate over the raw
 trade tables, with no rollup and no prefix sums, so that tests can check the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request history, the published
+"""Independent SQL (DuckDB dialect) for the request history, the published
 metadata JSON, replays and the streaming counts."""
 
 from quotewise.plans.enrich_sql import ENRICHED_REQUESTS_SQL, enriched_requests_from_parsed_sql

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request reports and the
+"""Independent SQL (DuckDB dialect) for the request reports and the
 per-statistic request queries."""
 
 from quotewise.plans.enrich_sql import ENRICHED_REQUESTS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trade reports, written directly
+"""Independent SQL (DuckDB dialect) for the trade reports, written directly
 from each report's definition over the raw tables; tests compare the Spark
 reports with it."""
 

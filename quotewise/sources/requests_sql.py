@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for accepted and rejected request lines.
+"""Independent SQL (DuckDB dialect) for accepted and rejected request lines.
 
 Used by the tests to check the Spark parser independently.  It rewrites a
 lenient line into strict JSON (single quotes to double, bare keys quoted),

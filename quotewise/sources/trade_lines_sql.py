@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trade report drop scan.
+"""Independent SQL (DuckDB dialect) for the trade report drop scan.
 
 Lines are rewritten from single to double quotes and must then be one JSON
 object; each field keeps its value only when the JSON value has the right
