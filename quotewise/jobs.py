@@ -21,6 +21,7 @@ from quotewise.plans.enrich import CustomMetric, enrich
 from quotewise.plans.synthetic import synthetic_trades
 from quotewise.sinks.trade_reports import export_reports, numbered_reports
 from quotewise.plans.periods import period_totals
+from quotewise.operators.rollup import trade_daily_rollup_view
 from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
 from quotewise.plans.components import trading_components
 from quotewise.plans.backfill import ENRICHED_COLUMNS, backfill_enriched, read_backfill
@@ -146,10 +147,7 @@ def trade_daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll trades up by day and keys into a table partitioned by trade_date."""
     table_dir = new_work_dir(spark, "trade_daily_rollup")
     refresh_daily_rollup(_trades(spark, tables_dir), table_dir)
-    return read_daily_rollup(spark, table_dir).select(
-        "trade_date", "security_id", "entity_id", "trader_id", "customer_id",
-        "trades", "volume", "notional", "buy_volume", "sell_volume",
-    )
+    return trade_daily_rollup_view(read_daily_rollup(spark, table_dir))
 
 
 def security_daily_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,19 @@ class TradeHistory:
     def __post_init__(self) -> None:
         self.rollup = daily_rollup(self.trades)
         self.ok_rollup = daily_rollup(self.successful)
+        self._use_materialized()
+
+    @classmethod
+    def from_rollups(cls, trades: DataFrame, successful: DataFrame, rollup: DataFrame, ok_rollup: DataFrame) -> TradeHistory:
+        """History over rollup tables kept up to date elsewhere (see
+        ``plans.rollup_table``); the raw tables are read only for the
+        all-history success shares."""
+        history = cls.__new__(cls)
+        history.trades, history.successful, history.materialize = trades, successful, False
+        history.rollup, history.ok_rollup = rollup, ok_rollup
+        return history
+
+    def _use_materialized(self) -> None:
         if self.materialize:
             # Every metric group reads a different set of rollup columns, so
             # without a written copy each would rescan and re-aggregate.

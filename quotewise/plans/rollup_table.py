@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators.rollup import daily_rollup, trade_daily_rollup_view
+from quotewise.operators.rollup import daily_rollup
 from quotewise.session import materialize
 
 
@@ -55,7 +55,10 @@ def refresh_daily_rollup(trades: DataFrame, table_dir: str) -> DataFrame:
     changes = materialize(diff)
 
     touched = changes.where(F.col("change") != "removed").select("trade_date")
-    rolled = trade_daily_rollup_view(daily_rollup(trades.join(F.broadcast(touched), "trade_date", "left_semi")))
+    # The full rollup is stored (exact notional, priced volume, side row
+    # counts), so enrichment can run from this table; the published view
+    # selects its columns.
+    rolled = daily_rollup(trades.join(F.broadcast(touched), "trade_date", "left_semi"))
     # One writer per date keeps one file per partition instead of one per
     # task and date.
     (

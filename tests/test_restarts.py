@@ -107,3 +107,18 @@ def test_text_stream_source(spark):
     # one request per accepted line; the text source has no line ids, so repeats are separate lines
     expected = lines.where("line IS NOT NULL").join(parse(lines).select("line_id"), "line_id").count()
     assert stored.count() == expected
+
+
+def test_enrich_from_stored_rollups(spark):
+    from quotewise.plans.enrich import enrich_with_history
+
+    tables_dir = data_dir("sf0.001")
+    trades, ok = T.trade_reports(spark, tables_dir), T.successful_trade_reports(spark, tables_dir)
+    all_dir, ok_dir = tempfile.mkdtemp(prefix="rollup-all-"), tempfile.mkdtemp(prefix="rollup-ok-")
+    refresh_daily_rollup(trades, all_dir)
+    refresh_daily_rollup(ok, ok_dir)
+    history = TradeHistory.from_rollups(trades, ok, read_daily_rollup(spark, all_dir), read_daily_rollup(spark, ok_dir))
+    requests = parse_requests(T.rfq_lines(spark, tables_dir))
+    expected = enrich(requests, trades, ok)
+    got = enrich_with_history(requests, history)
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
