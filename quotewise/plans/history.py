@@ -32,6 +32,17 @@ def append_history(lines: DataFrame, history_dir: str, batch_id: int | str = 0)
     append_new_rows(rows, history_dir, key="line_id", date_col="received_at", batch_id=batch_id)
 
 
+def make_history_handler(history_dir: str):
+    """``foreachBatch`` function appending each micro-batch of request lines
+    to the history; with the stream's checkpoint, a restart stores no line
+    twice and a re-run batch replaces only what it stored."""
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        append_history(lines, history_dir, batch_id=batch_id)
+
+    return handle
+
+
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return spark.read.parquet(history_dir).select(*HISTORY_COLUMNS)
 

@@ -122,3 +122,21 @@ def test_enrich_from_stored_rollups(spark):
     expected = enrich(requests, trades, ok)
     got = enrich_with_history(requests, history)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_history_append_as_a_stream(spark):
+    from quotewise.plans.history import make_history_handler, read_history
+
+    lines = T.rfq_lines(spark, data_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="history-stream-")
+    landing, history = os.path.join(work, "landing"), os.path.join(work, "history")
+    checkpoint = os.path.join(work, "checkpoint")
+    lines.where("line_id % 2 = 0").write.parquet(f"{landing}/drop=1")
+    run_until_caught_up(table_stream(spark, landing, lines.schema), make_history_handler(history), checkpoint)
+    first = _rows(read_history(spark, history), ["line_id", "received_at", "raw"])
+    lines.write.parquet(f"{landing}/drop=2")  # everything again, old lines included
+    run_until_caught_up(table_stream(spark, landing, lines.schema), make_history_handler(history), checkpoint)
+    stored = read_history(spark, history)
+    assert stored.count() == lines.select("line_id").distinct().count()
+    # rows stored before are unchanged
+    assert first <= _rows(stored, ["line_id", "received_at", "raw"])
