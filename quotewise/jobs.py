@@ -30,7 +30,7 @@ from quotewise.plans.trade_feed import load_trade_drops, make_stream_loader, rea
 from quotewise.session import materialize, new_work_dir
 from quotewise.sinks.metadata import json_lines_publisher, metadata_json
 from quotewise.sources.requests import REQUEST_COLUMNS
-from quotewise.streaming.rfq import RfqTables, make_batch_handler
+from quotewise.streaming.rfq import HOURLY_COUNTS_SCHEMA, REJECT_COUNTS_SCHEMA, RfqTables, make_batch_handler
 from quotewise.streaming.sources import run_until_caught_up, table_stream
 from quotewise.streaming.tables import append_new_rows, read_rows
 from quotewise.sources import tables as T
@@ -434,13 +434,13 @@ def rfq_stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfq_stream_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of rejected lines per as-of day and reason."""
     tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_reject_counts", enrich_requests=False)
-    return read_rows(spark, tables.reject_counts, ["as_of", "reason", "lines"])
+    return read_rows(spark, tables.reject_counts, ["as_of", "reason", "lines"], REJECT_COUNTS_SCHEMA)
 
 
 def rfq_stream_hourly_security_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted requests per security and arrival hour, from the stream."""
     tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_hourly_security_counts", enrich_requests=False)
-    return read_rows(spark, tables.hourly_counts, ["window_start", "security_id", "requests", "buys", "sells"])
+    return read_rows(spark, tables.hourly_counts, ["window_start", "security_id", "requests", "buys", "sells"], HOURLY_COUNTS_SCHEMA)
 
 
 # ------------------------------------------------------------------ generator, export, custom metric, models

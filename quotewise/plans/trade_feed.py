@@ -42,12 +42,25 @@ def load_trade_drops(lines: DataFrame, table_dir: str) -> None:
         classified.unpersist()
 
 
+TRADES_SCHEMA = (
+    "line_id bigint, trader_id bigint, entity_id bigint, security_id string, last_qty bigint, "
+    "last_px double, trade_date date, currency string, customer_id bigint, side bigint"
+)
+QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
+
+
 def read_loaded_trades(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/trades").select(*TRADE_SCAN_COLUMNS)
+    path = f"{table_dir}/trades"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], TRADES_SCHEMA)
+    return spark.read.parquet(path).select(*TRADE_SCAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/quarantine").select(*QUARANTINE_COLUMNS)
+    path = f"{table_dir}/quarantine"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def make_stream_loader(table_dir: str):

@@ -31,6 +31,9 @@ from quotewise.streaming.tables import DATE_PART, _writers, append_new_rows, tab
 
 REJECT_COLUMNS = ["line_id", "received_at", "line", "reason"]
 
+REJECT_COUNTS_SCHEMA = "as_of date, reason string, lines bigint"
+HOURLY_COUNTS_SCHEMA = "window_start timestamp, security_id string, requests bigint, buys bigint, sells bigint"
+
 
 @dataclass
 class RfqTables:
@@ -140,7 +143,7 @@ def enrich_batch(
         .partitionBy(DATE_PART, "batch_id")
         .parquet(tables.enriched)
     )
-    if publisher is not None:
+    if publisher is not None and table_exists(spark, tables.enriched):
         stored = spark.read.parquet(tables.enriched).where(F.col("batch_id").cast("string") == str(batch_id))
         publisher(metadata_json(stored), batch_id)
 

@@ -68,11 +68,17 @@ def append_new_rows(rows: DataFrame, table_dir: str, key: str, date_col: str, ba
 
 
 def read_batch(spark: SparkSession, table_dir: str, batch_id: int | str, schema) -> DataFrame:
-    """The rows one batch stored, with the input schema."""
+    """The rows one batch stored, with the input schema (empty when nothing
+    has been stored yet)."""
     cols = [f.name for f in schema.fields]
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_dir).where(F.col(BATCH_PART).cast("string") == str(batch_id)).select(*cols)
 
 
-def read_rows(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """All stored rows, partition columns dropped."""
+def read_rows(spark: SparkSession, table_dir: str, columns: list[str], schema=None) -> DataFrame:
+    """All stored rows, partition columns dropped.  A table never written
+    reads as empty when its ``schema`` is given."""
+    if schema is not None and not table_exists(spark, table_dir):
+        return spark.createDataFrame([], schema).select(*columns)
     return spark.read.parquet(table_dir).select(*columns)

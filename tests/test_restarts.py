@@ -140,3 +140,19 @@ def test_history_append_as_a_stream(spark):
     assert stored.count() == lines.select("line_id").distinct().count()
     # rows stored before are unchanged
     assert first <= _rows(stored, ["line_id", "received_at", "raw"])
+
+
+def test_batches_without_rejects_or_requests(spark):
+    lines = T.rfq_lines(spark, data_dir("sf0.001"))
+    tables = RfqTables(tempfile.mkdtemp(prefix="rfq-empty-"))
+    tables_dir = data_dir("sf0.001")
+    history = TradeHistory(T.trade_reports(spark, tables_dir), T.successful_trade_reports(spark, tables_dir))
+    published = tempfile.mkdtemp(prefix="rfq-published-")
+    from quotewise.sinks.metadata import json_lines_publisher
+
+    handler = make_batch_handler(tables, history, json_lines_publisher(published))
+    accepted = parse_requests(lines).select("line_id")
+    handler(lines.where("false"), 0)  # an empty batch first
+    handler(lines.join(accepted, "line_id", "left_anti"), 1)  # only rejects
+    handler(lines.join(accepted, "line_id", "left_semi"), 2)  # no rejects at all
+    assert read_rows(spark, tables.requests, REQUEST_COLUMNS).count() == accepted.count()
