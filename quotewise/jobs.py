@@ -405,7 +405,7 @@ def rfq_history_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _run_rfq_stream(spark: SparkSession, tables_dir: str, job: str, enrich_requests: bool) -> RfqTables:
+def _run_rfq_stream(spark: SparkSession, tables_dir: str, job: str, enrich_requests: bool, counts: bool = False) -> RfqTables:
     work = new_work_dir(spark, job)
     tables = RfqTables(f"{work}/tables")
     history = None
@@ -415,7 +415,7 @@ def _run_rfq_stream(spark: SparkSession, tables_dir: str, job: str, enrich_reque
         history = M.TradeHistory(history.trades, history.successful, materialize=True)
         publisher = json_lines_publisher(f"{work}/published")
     stream = table_stream(spark, T.table_path(tables_dir, "rfq_lines"))
-    run_until_caught_up(stream, make_batch_handler(tables, history, publisher), f"{work}/checkpoint")
+    run_until_caught_up(stream, make_batch_handler(tables, history, publisher, counts=counts), f"{work}/checkpoint")
     return tables
 
 
@@ -433,13 +433,13 @@ def rfq_stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfq_stream_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of rejected lines per as-of day and reason."""
-    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_reject_counts", enrich_requests=False)
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_reject_counts", enrich_requests=False, counts=True)
     return read_rows(spark, tables.reject_counts, ["as_of", "reason", "lines"], REJECT_COUNTS_SCHEMA)
 
 
 def rfq_stream_hourly_security_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted requests per security and arrival hour, from the stream."""
-    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_hourly_security_counts", enrich_requests=False)
+    tables = _run_rfq_stream(spark, tables_dir, "rfq_stream_hourly_security_counts", enrich_requests=False, counts=True)
     return read_rows(spark, tables.hourly_counts, ["window_start", "security_id", "requests", "buys", "sells"], HOURLY_COUNTS_SCHEMA)
 
 
