@@ -108,3 +108,26 @@ def test_calendar_edges(spark, as_of, year, month, week):
     )
     r = enrich(requests, trades, trades).first()
     assert (r.security_volume_year, r.security_volume_month, r.security_volume_week) == (year, month, week)
+
+
+@pytest.mark.parametrize("since, q1_volume", [("2024-03-01", 256 + 512 + 1024 + 2048 + 8192), ("2024-04-01", 0), (None, 12256)])
+def test_year_to_date_start_can_be_moved(spark, since, q1_volume):
+    rows = [(t, e, c, s, dt.date.fromisoformat(d), q, p, sd) for t, e, c, s, d, q, p, sd, _ in TRADES]
+    trades = spark.createDataFrame(rows, TRADE_SCHEMA)
+    requests = spark.createDataFrame(
+        [("q1", 1, 10, 100, "AAA", AS_OF)],
+        "rfq_id string, trader_id bigint, entity_id bigint, customer_id bigint, security_id string, as_of date",
+    )
+    assert enrich(requests, trades, trades, since=since).first().entity_volume_ytd == q1_volume
+
+
+@pytest.mark.parametrize("threshold, liquid", [(1, [True, True, True, True, False]), (4, [False] * 5)])
+def test_liquidity_threshold(spark, threshold, liquid):
+    rows = [(t, e, c, s, dt.date.fromisoformat(d), q, p, sd) for t, e, c, s, d, q, p, sd, good in TRADES if good]
+    ok = spark.createDataFrame(rows, TRADE_SCHEMA)
+    requests = spark.createDataFrame(
+        [(name, t, e, c, s, AS_OF) for name, (t, e, c, s) in REQUESTS.items()],
+        "rfq_id string, trader_id bigint, entity_id bigint, customer_id bigint, security_id string, as_of date",
+    )
+    got = {r.rfq_id: r.is_liquid for r in enrich(requests, ok, ok, liquidity_threshold=threshold).collect()}
+    assert [got[n] for n in REQUESTS] == liquid
