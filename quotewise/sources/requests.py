@@ -61,9 +61,12 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     def f(k: str) -> Column:
         return F.col(f"_j.{k}")
 
+    # The JSON reader stops after the first value, so text after the
+    # closing brace is checked separately.
     malformed = (
         line.isNull()
         | (F.trim(line) == "")
+        | ~line.rlike(r"\}\s*$")
         | F.col("_j").isNull()
         | f(_CORRUPT).isNotNull()
     )

@@ -31,10 +31,12 @@ LINES = [
     (16, "{'id': 'R16', 'traderId': 1, 'entityId': 2, 'qty': 3, 'price': 1.0, 'customerId': 7, 'note': 'a long comment'}"),
     (17, "<rfq/>"),
     (18, "{'id': 'R1', 'instrumentId': 'XS1', 'traderId': 1, 'entityId': 2, 'qty': 5, 'price': 1, 'side': 'b', 'customerId': 7}"),
+    (19, "{'id': 'R19', 'traderId': 1, 'entityId': 2, 'qty': 5, 'price': 1, 'customerId': 7} trailing"),
 ]
 EXPECTED_REASON = {
     4: "malformed", 5: "malformed", 6: "malformed", 7: "malformed", 8: "malformed", 9: "malformed",
     10: "malformed", 11: "missing_field", 12: "bad_number", 13: "bad_number", 15: "missing_field", 17: "malformed",
+    19: "malformed",
 }
 
 
