@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quotewise.llm.word_hashes import hashed_words, pieces
 
 TERMS = 1 << 16
-RANK = 48
+RANK = 64
 #: Words that windows start apart, and window lengths in such steps.
 STEP = 8
 WINDOWS = (1, 2, 4, 8)
@@ -153,7 +153,7 @@ def _contains(words: np.ndarray, part: np.ndarray) -> bool:
 
 
 def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: float, covered: float, reworded: float) -> Callable:
-    vectors = basis * idf[:, None]
+    vectors = np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32)])
     queries, share, steps = [], [], []
     for words in passages.words:
         terms = _terms(words)
@@ -163,7 +163,7 @@ def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: floa
         share.append(inside)
         steps.append(next(s for s in WINDOWS if s * STEP >= min(len(words), STEP * WINDOWS[-1])))
     queries, share, steps = np.array(queries, np.float32), np.array(share), np.array(steps)
-    squares = (idf**2).astype(np.float32)
+    squares = np.append(idf**2, 0).astype(np.float32)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,13 +175,14 @@ def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: floa
                 for row, first, last, k, score in _candidates(words, vectors, squares, queries, share, steps, cosine):
                     near, passage = words.hash[first:last], passages.words[k]
                     lcs = common_subsequence(passage, near) / len(passage)
-                    answer = _contains(near, passages.answers[k])
-                    if lcs >= covered or lcs >= reworded and answer:
+                    answer = lcs >= reworded and _contains(near, passages.answers[k])
+                    if lcs >= covered or answer:
                         found[row, passages.items[k]] = max(found.get((row, passages.items[k]), (0.0, 0.0, False)), (lcs, float(score), answer))
-                docs = piece.column("doc_id").take(pa.array([row for row, _ in found], pa.int64()))
-                columns = [pa.array([i for _, i in found], pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*found.values(), strict=True), (pa.float64(), pa.float64(), pa.bool_()), strict=True))]
                 if found:
-                    yield pa.RecordBatch.from_arrays([docs, *columns], ["doc_id", "item_id", "covered", "cosine", "answer"])
+                    rows, items = zip(*found, strict=True)
+                    parts = [piece.column("doc_id").take(pa.array(rows)), pa.array(items, pa.int64())]
+                    parts += [pa.array(values, kind) for values, kind in zip(zip(*found.values(), strict=True), (pa.float64(), pa.float64(), pa.bool_()), strict=True)]
+                    yield pa.RecordBatch.from_arrays(parts, ["doc_id", "item_id", "covered", "cosine", "answer"])
 
     return search
 
@@ -195,13 +196,13 @@ def _candidates(words, vectors, squares, queries, share, steps, cosine) -> Itera
     blocks = -(-counts // STEP)
     row = np.repeat(np.arange(words.rows), blocks)
     start = begins[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-    latent, weight = np.zeros((len(row), vectors.shape[1]), np.float32), np.zeros(len(row), np.float32)
-    terms = _terms(words.hash)
+    # Steps at the end of a text are filled up with a term of no weight.
+    terms = np.append(_terms(words.hash), np.full(STEP, TERMS))
+    latent, weight, one = np.zeros((len(row), vectors.shape[1]), np.float32), np.zeros(len(row), np.float32), np.empty((len(row), vectors.shape[1]), np.float32)
     for k in range(STEP):
-        there = np.flatnonzero(start + k < ends[row])
-        term = terms[start[there] + k]
-        latent[there] += vectors[term]
-        weight[there] += squares[term]
+        term = np.where(start + k < ends[row], terms[start + k], TERMS)
+        latent += np.take(vectors, term, axis=0, out=one, mode="clip")
+        weight += squares[term]
     for length in WINDOWS:
         if length > 1:  # a window is two of half its length, if the second is in the same text
             half = length // 2
