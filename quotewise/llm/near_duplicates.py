@@ -10,18 +10,19 @@ texts.
 
 Texts that agree in a whole band of slots meet in a bucket.  A bucket never
 emits all its pairs: each member is checked against the bucket's leader, the
-smallest id, by exact shingle overlap.  Those that differ from the leader form
-a bucket again, with a new leader, until none is left.  Links between texts
-make classes, whose smallest id stands for the class.
+smallest id, by exact shingle overlap.  The few that differ from it form a bucket
+again, with more leaders each time, until none is left.  Links between texts make
+classes, whose smallest id stands for the class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.llm.word_hashes import Words, hashed_words, mix, pieces
@@ -32,6 +33,9 @@ SHINGLE_WORDS = 5
 #: A pair at a similarity of 0.8 shares a band with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Texts that resemble no leader of their bucket get so many times as many
+#: leaders in the next round.
+MORE_LEADERS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -127,16 +131,20 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id BIGINT, shingles ARRAY<INT>"))
-    links = None
+    links, leaders = [], 1
     while not members.isEmpty():
-        leaders = members.groupBy("band", "key").agg(F.min("id").alias("leader"))
-        led = materialize(members.join(leaders, ["band", "key"]).where("id != leader"))
-        pairs = led.select("id", "leader").distinct()
-        if links is not None:
-            pairs = pairs.join(links.select("id", "leader"), ["id", "leader"], "left_anti")
-        checked = materialize(_similar(pairs, sets, similarity))
-        links = checked if links is None else links.unionByName(checked)
-        members = materialize(led.join(links, ["id", "leader"], "left_anti").select("band", "key", "id"))
+        if leaders > 1:
+            in_order = Window.partitionBy("band", "key").orderBy("id")
+            members = materialize(members.withColumn("place", F.row_number().over(in_order)))
+            first = members.where(F.col("place") <= leaders)
+        else:
+            first = members.groupBy("band", "key").agg(F.min("id").alias("id"))
+        led = members.join(first.select("band", "key", F.col("id").alias("leader")), ["band", "key"]).where("id > leader")
+        checked = materialize(_similar(led.select("id", "leader").distinct(), sets, similarity))
+        links.append(checked)
+        settled = led.join(checked, ["id", "leader"]).select("band", "key", "id").unionByName(first.select("band", "key", "id"))
+        members = materialize(members.select("band", "key", "id").join(settled, ["band", "key", "id"], "left_anti"))
+        leaders *= MORE_LEADERS
     return _classes(sketched, copies, links)
 
 
@@ -146,14 +154,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return (
         pairs.join(sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("a")), "id")
         .join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("b")), "leader")
+        .where(F.least(F.size("a"), F.size("b")) >= similarity * F.greatest(F.size("a"), F.size("b")))
         .where(common >= similarity * (F.size("a") + F.size("b") - common))
         .select("id", "leader")
     )
 
 
-def _classes(sketched: DataFrame, copies: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        links = sketched.sparkSession.createDataFrame([], "id BIGINT, leader BIGINT")
+def _classes(sketched: DataFrame, copies: DataFrame, found: list[DataFrame]) -> DataFrame:
+    none = sketched.sparkSession.createDataFrame([], "id BIGINT, leader BIGINT")
+    links = reduce(DataFrame.unionByName, found, none).distinct()
     ends = links.select(F.explode(F.array("id", "leader")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
     texts = copies.join(classes, "id", "left").join(ends, "id", "left")
