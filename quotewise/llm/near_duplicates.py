@@ -10,9 +10,10 @@ texts.
 
 Texts that agree in a whole band of slots meet in a bucket.  A bucket never
 emits all its pairs: each member is checked against the bucket's leader, the
-smallest id, by exact shingle overlap.  The few that differ from it form a bucket
-again, with more leaders each time, until none is left.  Links between texts make
-classes, whose smallest id stands for the class.
+smallest id, by exact shingle overlap.  Links between texts make classes, whose
+smallest id stands for the class.  Members that are in no class with a leader of
+their bucket form a bucket again, with more leaders each time, until none is
+left.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SHINGLE_WORDS = 5
 #: A pair at a similarity of 0.8 shares a band with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
-#: Texts that resemble no leader of their bucket get so many times as many
-#: leaders in the next round.
+#: A bucket's texts that are in no class with its leaders get so many times as
+#: many leaders in the next round.
 MORE_LEADERS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -110,13 +111,12 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every document.
+    """``doc_id, class_id`` for every document.
 
     Documents of a class are linked, directly or through others, by texts that
     share ``similarity`` or more of their distinct shingles, case aside.
     ``class_id`` is the smallest doc_id of the class, the document itself when
-    it is alone.  ``n_links`` counts the checked links of the document's text to
-    different texts.  Null texts and texts without words are alone.  ``doc_id``
+    it is alone.  Null texts and texts without words are alone.  ``doc_id``
     is a unique integer.  An empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
@@ -132,6 +132,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id BIGINT, shingles ARRAY<INT>"))
     links, leaders = [], 1
+    classes = documents.sparkSession.createDataFrame([], "node BIGINT, component BIGINT")
     while not members.isEmpty():
         if leaders > 1:
             in_order = Window.partitionBy("band", "key").orderBy("id")
@@ -139,13 +140,23 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
             first = members.where(F.col("place") <= leaders)
         else:
             first = members.groupBy("band", "key").agg(F.min("id").alias("id"))
-        led = members.join(first.select("band", "key", F.col("id").alias("leader")), ["band", "key"]).where("id > leader")
-        checked = materialize(_similar(led.select("id", "leader").distinct(), sets, similarity))
-        links.append(checked)
-        settled = led.join(checked, ["id", "leader"]).select("band", "key", "id").unionByName(first.select("band", "key", "id"))
+        led = materialize(members.join(first.select("band", "key", F.col("id").alias("leader")), ["band", "key"]).where("id > leader").select("band", "key", "id", "leader"))
+        links.append(materialize(_similar(led.select("id", "leader").distinct(), sets, similarity)))
+        classes = materialize(connected_components(_edges(documents, links)))
+        settled = led.join(_named(classes, "id", "a"), "id").join(_named(classes, "leader", "b"), "leader").where("a = b").select("band", "key", "id")
+        settled = settled.unionByName(first.select("band", "key", "id"))
         members = materialize(members.select("band", "key", "id").join(settled, ["band", "key", "id"], "left_anti"))
         leaders *= MORE_LEADERS
-    return _classes(sketched, copies, links)
+    texts = copies.join(_named(classes, "id", "class_id"), "id", "left")
+    return sketched.join(texts, "digest", "left").select("doc_id", F.coalesce("class_id", "id", "doc_id").alias("class_id"))
+
+
+def _edges(documents: DataFrame, links: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, links, documents.sparkSession.createDataFrame([], "id BIGINT, leader BIGINT"))
+
+
+def _named(classes: DataFrame, node: str, component: str) -> DataFrame:
+    return classes.select(F.col("node").alias(node), F.col("component").alias(component))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -160,19 +171,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _classes(sketched: DataFrame, copies: DataFrame, found: list[DataFrame]) -> DataFrame:
-    none = sketched.sparkSession.createDataFrame([], "id BIGINT, leader BIGINT")
-    links = reduce(DataFrame.unionByName, found, none).distinct()
-    ends = links.select(F.explode(F.array("id", "leader")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_components(links).select(F.col("node").alias("id"), "component")
-    texts = copies.join(classes, "id", "left").join(ends, "id", "left")
-    return sketched.join(texts, "digest", "left").select(
-        "doc_id",
-        F.coalesce("component", "id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-    )
-
-
 def first_of_each_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``documents`` without those that have a near duplicate of smaller id."""
     classes = near_duplicate_classes(documents, similarity)
