@@ -22,10 +22,10 @@ from quotewise.llm.word_hashes import NO_LETTER, hashed_words, pieces
 from quotewise.session import materialize
 
 #: Labelled documents the classifier is fitted on, at most.
-FITTED_DOCUMENTS = 100_000
+FITTED_DOCUMENTS = 20_000
 #: Words that the classifier considers, at most, and the evidence each needs (G
 #: statistic of its count in toxic documents).
-CONSIDERED_WORDS = 20_000
+CONSIDERED_WORDS = 2_000
 LEAST_EVIDENCE = 10.0
 PENALTY = 0.5
 
