@@ -58,8 +58,9 @@ def rfq_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request lines that cannot be used, with the reason, written to a
     quarantine table (partitioned by arrival month) and read back."""
     quarantine = new_work_dir(spark, "rfq_quarantine")
-    append_new_rows(reject_requests(T.rfq_lines(spark, tables_dir)), quarantine, key="line_id", date_col="received_at", batch_id=0)
-    return read_rows(spark, quarantine, ["line_id", "received_at", "line", "reason"])
+    rejects = reject_requests(T.rfq_lines(spark, tables_dir))
+    append_new_rows(rejects, quarantine, key="line_id", date_col="received_at", batch_id=0)
+    return read_rows(spark, quarantine, rejects.columns, rejects.schema)
 
 
 def rfq_side_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:

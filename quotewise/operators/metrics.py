@@ -35,9 +35,10 @@ from quotewise.functions.periods import (
     TRAILING_YEAR,
     YEAR_TO_DATE,
     since_period,
+    week_start,
 )
 from quotewise.operators.range_sums import RangeSum, range_sums
-from quotewise.operators.rollup import NOTIONAL_TYPE, daily_rollup
+from quotewise.operators.rollup import daily_rollup
 from quotewise.session import materialize
 
 ENTITY_SECURITY = ["entity_id", "security_id"]
@@ -175,24 +176,11 @@ def with_customer_trader_volume(requests: DataFrame, history: TradeHistory) -> D
 # ---------------------------------------------------------------- security: VWAP, liquidity
 
 
-def _security_facts(history: TradeHistory) -> DataFrame:
-    """Priced volume and notional from all trades, successful counts, keyed
-    by security and day, in one table so both metrics share one window."""
-    priced = history.rollup.select(
-        "security_id",
-        "trade_date",
-        "priced_qty",
-        "notional_dec",
-        F.lit(None).cast("bigint").alias("ok_trades"),
+def _weekly_prices(history: TradeHistory) -> DataFrame:
+    """Priced volume and notional of each security and week, of all trades."""
+    return history.rollup.groupBy(F.col("security_id").alias("_security"), week_start(F.col("trade_date")).alias("_week")).agg(
+        F.try_sum("priced_qty").alias("_qty"), F.sum("notional").alias("_notional")
     )
-    ok = history.ok_rollup.select(
-        "security_id",
-        "trade_date",
-        F.lit(None).cast("bigint").alias("priced_qty"),
-        F.lit(None).cast(NOTIONAL_TYPE).alias("notional_dec"),
-        F.col("trades").alias("ok_trades"),
-    )
-    return priced.unionByName(ok)
 
 
 def vwap_column(notional: Column, qty: Column) -> Column:
@@ -201,15 +189,21 @@ def vwap_column(notional: Column, qty: Column) -> Column:
 
 
 def security_table(points: DataFrame, history: TradeHistory, threshold: int, vwap: bool = True, liquidity: bool = True) -> DataFrame:
-    outs = []
-    if vwap:
-        outs += [RangeSum("_vw_qty", "priced_qty", PREVIOUS_WEEK), RangeSum("_vw_notional", "notional_dec", PREVIOUS_WEEK)]
-    if liquidity:
-        outs += [RangeSum("liquidity_trades", "ok_trades", TRAILING_WEEK)]
-    t = range_sums(_security_facts(history), points, SECURITY, outs)
+    """VWAP and liquidity of each distinct security and as-of date.
+
+    The previous week is a calendar week, so VWAP is a plain weekly sum joined
+    by week.  Only the trade table that is asked for is read.
+    """
     cols = [F.col(c) for c in SECURITY + ["as_of"]]
+    if liquidity:
+        successes = history.ok_rollup.select("security_id", "trade_date", F.col("trades").alias("ok_trades"))
+        t = range_sums(successes, points, SECURITY, [RangeSum("liquidity_trades", "ok_trades", TRAILING_WEEK)])
+    else:
+        t = points.select(*cols).distinct()
     if vwap:
-        cols.append(vwap_column(F.col("_vw_notional"), F.col("_vw_qty")).alias("vwap_week"))
+        last_week = F.date_sub(week_start(F.col("as_of")), 7)
+        t = t.join(_weekly_prices(history), (F.col("security_id") == F.col("_security")) & (last_week == F.col("_week")), "left")
+        cols.append(vwap_column(F.col("_notional"), F.col("_qty")).alias("vwap_week"))
     if liquidity:
         cols += [F.col("liquidity_trades"), (F.col("liquidity_trades") >= F.lit(threshold)).alias("is_liquid")]
     return t.select(*cols)

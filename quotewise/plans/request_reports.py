@@ -25,7 +25,7 @@ def rfq_daily_summary(lines: DataFrame) -> DataFrame:
         F.count(F.when(ok & ~is_buy(F.col("side")) & ~is_sell(F.col("side")), F.lit(1))).alias("other_side"),
         F.countDistinct(F.when(ok, F.col("customer_id"))).alias("customers"),
         F.countDistinct(F.when(ok, F.col("security_id"))).alias("securities"),
-        F.sum(F.when(ok, F.col("quantity"))).cast("bigint").alias("requested_qty"),
+        F.try_sum(F.when(ok, F.col("quantity"))).alias("requested_qty"),
     )
 
 
@@ -40,13 +40,13 @@ def rfq_weekly_entity_flow(requests: DataFrame) -> DataFrame:
     """Weekly requests, buy/sell counts and quantities, and notional per entity."""
     b, s = is_buy(F.col("side")), is_sell(F.col("side"))
     q = F.col("quantity")
-    notional = q.cast("decimal(20,0)") * F.col("price").cast("decimal(24,9)")
+    notional = q.cast("double") * F.col("price")
     return requests.groupBy("entity_id", week_start(F.col("as_of")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(b, F.lit(1))).alias("buy_requests"),
         F.count(F.when(s, F.lit(1))).alias("sell_requests"),
-        F.sum(F.when(b, q)).cast("bigint").alias("buy_qty"),
-        F.sum(F.when(s, q)).cast("bigint").alias("sell_qty"),
+        F.try_sum(F.when(b, q)).alias("buy_qty"),
+        F.try_sum(F.when(s, q)).alias("sell_qty"),
         F.sum(notional).cast("double").alias("notional"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotewise.functions.periods import month_start, week_start
 from quotewise.operators.metrics import bias_ratio, bias_status
-from quotewise.operators.rollup import exact_notional
+from quotewise.operators.rollup import notional
 
 
 def _nn(*cols: str) -> Column:
@@ -37,7 +37,7 @@ def security_daily_stats(trades: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.sum(qty).cast("bigint").alias("volume"),
-            F.sum(exact_notional(qty, px)).alias("_notional"),
+            F.sum(notional(qty, px)).alias("_notional"),
             F.sum(F.when(priced, qty)).alias("_priced_qty"),
             F.min(px).alias("min_px"),
             F.max(px).alias("max_px"),
@@ -59,7 +59,7 @@ def security_weekly_vwap(trades: DataFrame) -> DataFrame:
     return (
         trades.where(_nn("security_id", "trade_date", "last_qty", "last_px"))
         .groupBy("security_id", week_start(F.col("trade_date")).alias("week_start"))
-        .agg(F.sum(qty).cast("bigint").alias("volume"), F.sum(exact_notional(qty, px)).alias("_notional"))
+        .agg(F.sum(qty).cast("bigint").alias("volume"), F.sum(notional(qty, px)).alias("_notional"))
         .select("security_id", "week_start", "volume", _vwap(F.col("_notional"), F.col("volume")).alias("vwap"))
     )
 

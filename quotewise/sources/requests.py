@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotewise.functions.json_lines import is_one_object
 from quotewise.functions.numbers import strict_double, strict_long
 from quotewise.functions.periods import utc_date
 
@@ -61,12 +62,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     def f(k: str) -> Column:
         return F.col(f"_j.{k}")
 
-    # The JSON reader stops after the first value, so text after the
-    # closing brace is checked separately.
     malformed = (
         line.isNull()
         | (F.trim(line) == "")
-        | ~line.rlike(r"\}\s*$")
+        | ~is_one_object(line, _JSON_OPTIONS)
         | F.col("_j").isNull()
         | f(_CORRUPT).isNotNull()
     )
