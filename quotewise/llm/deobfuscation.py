@@ -34,7 +34,7 @@ _CODES[:128] = 0
 _CODES[97:123] = np.arange(1, 27)
 
 #: Costs in nats: a look-alike, a letter held down, a break at a separator.
-CHANGED, HELD, BREAK = 1.0, 0.5, 3.0
+CHANGED, HELD, BREAK = 1.0, 2.0, 3.0
 #: Readings kept at a step, one per last three letters.
 READINGS = 32
 

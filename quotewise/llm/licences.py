@@ -31,7 +31,7 @@ def canonical_lines(text: Column) -> Column:
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, other in EQUIVALENT_SPELLINGS.items():
         out = F.regexp_replace(out, spelling, other)
-    return F.filter(F.transform(F.split(out, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _whole(lines: Column) -> Column:
