@@ -10,20 +10,22 @@ texts.
 
 Texts that agree in a whole band of slots meet in a bucket.  A bucket never
 emits all its pairs: each member is checked against the bucket's leader, the
-smallest id, by exact shingle overlap.  Links between texts make classes, whose
+smallest id, by exact shingle overlap if a few bits of every slot agree often
+enough.  Links between texts make classes, whose
 smallest id stands for the class.  Members that are in no class with a leader of
 their bucket form a bucket again, with more leaders each time, until none is
-left.
+left.  Two texts of one class are never checked again.  Texts that merely share
+a common passage can fill a bucket without being similar; such buckets are split
+by a second band, since similar texts agree in several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.llm.word_hashes import Words, hashed_words, mix, pieces
@@ -31,12 +33,17 @@ from quotewise.operators.components import connected_components
 from quotewise.session import materialize
 
 SHINGLE_WORDS = 5
-#: A pair at a similarity of 0.8 shares a band with probability 0.9999.
-BANDS, BAND_SLOTS = 24, 5
+#: A pair at a similarity of 0.8 shares two bands or more with probability 0.9999.
+BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
+BIT_WORDS = -(-SLOTS // 64)
 #: A bucket's texts that are in no class with its leaders get so many times as
 #: many leaders in the next round.
-MORE_LEADERS = 16
+MORE_LEADERS = 4
+#: Buckets left after so many leaders are split by a second band.
+SPLIT_AFTER = 4
+#: Bits of each slot that are compared before shingles are.
+SLOT_BITS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -94,11 +101,32 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             words = hashed_words(piece.column("text"))
-            keys = mix((mix(signatures(words)).reshape(-1, BANDS, BAND_SLOTS) * places).sum(axis=2, dtype=np.uint64))
+            slots = mix(signatures(words))
+            keys = mix((slots.reshape(-1, BANDS, BAND_SLOTS) * places).sum(axis=2, dtype=np.uint64))
             some = words.counts() > 0
             ends = np.concatenate([[0], np.cumsum(np.where(some, BANDS, 0))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(ends, pa.array(keys[some].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("digest"), bands], ["doc_id", "digest", "bands"])
+            columns = [piece.column("doc_id"), piece.column("digest"), bands, _slot_bits(slots)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bands", "bits"])
+
+
+def _slot_bits(slots: np.ndarray) -> pa.Array:
+    """The lowest bit of every slot, then the next one, in BIT_WORDS integers
+    each."""
+    planes = np.zeros((len(slots), SLOT_BITS, BIT_WORDS * 64), np.uint8)
+    for k in range(SLOT_BITS):
+        planes[:, k, :SLOTS] = slots >> np.uint64(k) & np.uint64(1)
+    packed = np.packbits(planes, axis=2).reshape(-1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(slots) + 1, dtype=np.int32) * SLOT_BITS * BIT_WORDS, pa.array(packed))
+
+
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether two texts' slots differ no more often than those of texts at the
+    given similarity, five standard deviations allowed."""
+    differing = (1 - similarity) * (1 - 0.5**SLOT_BITS)
+    most = SLOTS * differing + 5 * (SLOTS * differing * (1 - differing)) ** 0.5
+    words = (" | ".join(f"({a}[{k * BIT_WORDS + w}] ^ {b}[{k * BIT_WORDS + w}])" for k in range(SLOT_BITS)) for w in range(BIT_WORDS))
+    return F.expr(" + ".join(f"bit_count({word})" for word in words)) <= most
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,42 +149,61 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     sketched = materialize(
-        texts.select("doc_id", F.md5("text").alias("digest"), "text").mapInArrow(_bands, "doc_id BIGINT, digest STRING, bands ARRAY<BIGINT>")
+        texts.select("doc_id", F.md5("text").alias("digest"), "text").mapInArrow(_bands, "doc_id BIGINT, digest STRING, bands ARRAY<BIGINT>, bits ARRAY<BIGINT>")
     )
     copies = sketched.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc_id").alias("id"))
     one_each = sketched.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    members = one_each.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = materialize(members.join(shared, ["band", "key"]))
+    members = materialize(_in_company(one_each.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))))
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id BIGINT, shingles ARRAY<INT>"))
-    links, leaders = [], 1
+    bits = materialize(sketched.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "bits"))
+    leaders = 1
     classes = documents.sparkSession.createDataFrame([], "node BIGINT, component BIGINT")
     while not members.isEmpty():
-        if leaders > 1:
-            in_order = Window.partitionBy("band", "key").orderBy("id")
-            members = materialize(members.withColumn("place", F.row_number().over(in_order)))
-            first = members.where(F.col("place") <= leaders)
-        else:
-            first = members.groupBy("band", "key").agg(F.min("id").alias("id"))
-        led = materialize(members.join(first.select("band", "key", F.col("id").alias("leader")), ["band", "key"]).where("id > leader").select("band", "key", "id", "leader"))
-        links.append(materialize(_similar(led.select("id", "leader").distinct(), sets, similarity)))
-        classes = materialize(connected_components(_edges(documents, links)))
-        settled = led.join(_named(classes, "id", "a"), "id").join(_named(classes, "leader", "b"), "leader").where("a = b").select("band", "key", "id")
-        settled = settled.unionByName(first.select("band", "key", "id"))
-        members = materialize(members.select("band", "key", "id").join(settled, ["band", "key", "id"], "left_anti"))
+        placed = _with_class(members, classes).join(bits, "id")
+        smallest = F.row_number().over(Window.partitionBy("band", "key").orderBy("id"))
+        first = materialize(placed.withColumn("place", smallest).where(F.col("place") <= leaders).drop("place"))
+        leading = first.select("band", "key", F.col("id").alias("leader"), F.col("class").alias("led_class"), F.col("bits").alias("led_bits"))
+        led = placed.join(leading, ["band", "key"]).where("id > leader AND class != led_class")
+        unlinked = led.where(_may_be_similar("bits", "led_bits", similarity)).select("id", "leader").distinct()
+        links = materialize(_similar(unlinked, sets, similarity))
+        if not links.isEmpty():
+            classes = materialize(connected_components(classes.union(links)))
+        settled = _with_class(first.select("band", "key", "id"), classes).select("band", "key", "class").distinct()
+        members = _with_class(members, classes).join(settled, ["band", "key", "class"], "left_anti").drop("class")
+        if leaders == SPLIT_AFTER:
+            members = _in_company(_split(materialize(members), sketched))
+        members = materialize(members)
         leaders *= MORE_LEADERS
-    texts = copies.join(_named(classes, "id", "class_id"), "id", "left")
+    texts = copies.join(classes.select(F.col("node").alias("id"), F.col("component").alias("class_id")), "id", "left")
     return sketched.join(texts, "digest", "left").select("doc_id", F.coalesce("class_id", "id", "doc_id").alias("class_id"))
 
 
-def _edges(documents: DataFrame, links: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, links, documents.sparkSession.createDataFrame([], "id BIGINT, leader BIGINT"))
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one."""
+    shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return members.join(shared, ["band", "key"])
+
+
+def _split(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Each member's bucket once for every other band of its text; texts stay
+    together where they agree in both."""
+
+    def both(key: Column, band: Column) -> Column:
+        mine, other = F.struct(F.col("band").alias("b"), F.col("key").alias("k")), F.struct(band.alias("b"), key.alias("k"))
+        low, high = F.least(mine, other), F.greatest(mine, other)
+        return F.struct((low["b"] * BANDS + high["b"]).alias("band"), F.xxhash64(low["k"], high["k"]).alias("key"))
+
+    pairs = F.filter(F.transform("bands", both), lambda pair: pair["band"] != F.col("band") * (BANDS + 1))
+    bands = sketched.select(F.col("doc_id").alias("id"), "bands")
+    return members.join(bands, "id").select("id", F.inline(pairs)).distinct()
 
 
-def _named(classes: DataFrame, node: str, component: str) -> DataFrame:
-    return classes.select(F.col("node").alias(node), F.col("component").alias(component))
+def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``class``, the text itself where it has no link."""
+    named = classes.select(F.col("node").alias("id"), F.col("component").alias("_class"))
+    return members.join(named, "id", "left").withColumn("class", F.coalesce("_class", "id")).drop("_class")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
