@@ -9,14 +9,15 @@ once it is later than the latest slot of its text, which is early for long
 texts.
 
 Texts that agree in a whole band of slots meet in a bucket.  A bucket never
-emits all its pairs: each member is checked against the bucket's leader, the
-smallest id, by exact shingle overlap if a few bits of every slot agree often
-enough.  Links between texts make classes, whose
-smallest id stands for the class.  Members that are in no class with a leader of
-their bucket form a bucket again, with more leaders each time, until none is
-left.  Two texts of one class are never checked again.  Texts that merely share
-a common passage can fill a bucket without being similar; such buckets are split
-by a second band, since similar texts agree in several.
+emits all its pairs: each member is checked against the bucket's leader by exact
+shingle overlap, if a few bits of every slot agree often enough.  Links between
+texts make classes, whose smallest id stands for the class, and two texts of one
+class are not checked.  Leaders have met every member and leave; the others go
+on with more leaders each time, until one class is left in the bucket.  Members
+of small classes lead first, so a large class need never lead, and every pair of
+a bucket is either checked or in one class.  Texts that merely share a common
+passage can fill a bucket without being similar; such buckets are split by a
+second band, since similar texts agree in several.
 """
 
 from __future__ import annotations
@@ -37,11 +38,11 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
 BIT_WORDS = -(-SLOTS // 64)
-#: A bucket's texts that are in no class with its leaders get so many times as
-#: many leaders in the next round.
+#: A bucket with several classes left gets so many times as many leaders in the
+#: next round.
 MORE_LEADERS = 4
-#: Buckets left after so many leaders are split by a second band.
-SPLIT_AFTER = 4
+#: Buckets left after a round of so many leaders are split by a second band.
+SPLIT_AFTER = 16
 #: Bits of each slot that are compared before shingles are.
 SLOT_BITS = 4
 
@@ -161,17 +162,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     leaders = 1
     classes = documents.sparkSession.createDataFrame([], "node BIGINT, component BIGINT")
     while not members.isEmpty():
-        placed = _with_class(members, classes).join(bits, "id")
-        smallest = F.row_number().over(Window.partitionBy("band", "key").orderBy("id"))
-        first = materialize(placed.withColumn("place", smallest).where(F.col("place") <= leaders).drop("place"))
-        leading = first.select("band", "key", F.col("id").alias("leader"), F.col("class").alias("led_class"), F.col("bits").alias("led_bits"))
-        led = placed.join(leading, ["band", "key"]).where("id > leader AND class != led_class")
-        unlinked = led.where(_may_be_similar("bits", "led_bits", similarity)).select("id", "leader").distinct()
+        placed = _with_class(members, classes)
+        first = materialize(_leaders(placed, leaders))
+        leading = first.join(bits, "id").select("band", "key", F.col("id").alias("leader"), F.col("class").alias("led_class"), F.col("bits").alias("led_bits"))
+        led = placed.join(bits, "id").join(leading, ["band", "key"]).where("class != led_class")
+        unlinked = led.where(_may_be_similar("bits", "led_bits", similarity)).select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
         links = materialize(_similar(unlinked, sets, similarity))
         if not links.isEmpty():
             classes = materialize(connected_components(classes.union(links)))
-        settled = _with_class(first.select("band", "key", "id"), classes).select("band", "key", "class").distinct()
-        members = _with_class(members, classes).join(settled, ["band", "key", "class"], "left_anti").drop("class")
+        members = _of_several_classes(members.join(first, ["band", "key", "id"], "left_anti"), classes)
         if leaders == SPLIT_AFTER:
             members = _in_company(_split(materialize(members), sketched))
         members = materialize(members)
@@ -186,6 +185,20 @@ def _in_company(members: DataFrame) -> DataFrame:
     return members.join(shared, ["band", "key"])
 
 
+def _leaders(placed: DataFrame, count: int) -> DataFrame:
+    """``band, key, id, class`` of ``count`` members of each bucket, those of
+    the bucket's smallest classes first."""
+    sizes = placed.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("band", "key").orderBy("n", "id"))
+    return placed.join(sizes, ["band", "key", "class"]).withColumn("place", place).where(F.col("place") <= count).select("band", "key", "id", "class")
+
+
+def _of_several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts of more than one class."""
+    mixed = _with_class(members, classes).groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return members.join(mixed.where("low < high").select("band", "key"), ["band", "key"])
+
+
 def _split(members: DataFrame, sketched: DataFrame) -> DataFrame:
     """Each member's bucket once for every other band of its text; texts stay
     together where they agree in both."""
