@@ -17,6 +17,11 @@ The aggregate reuses the window's partitioning.  Per key the window holds at
 most one row per fact day plus two rows per period and requested as-of day,
 so even a key that carries a third of all trades stays bounded by the
 calendar.
+
+Only facts that some range can reach take part: those between the earliest
+first day and the latest last day, a filter that reaches the scan, and those
+of requested keys.  Whole numbers are summed in 38 digits; a range whose sum
+does not fit the measure's type gives null.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from quotewise.functions.periods import PERIODS, Bound
 
@@ -33,6 +39,7 @@ _DATE = "_rs_date"
 _KIND = "_rs_kind"  # 0 = fact row, 1 = boundary row
 _PERIOD = "_rs_period"
 _SIGN = "_rs_sign"
+_WHOLE = DecimalType(38, 0)
 
 
 @dataclass(frozen=True)
@@ -66,6 +73,7 @@ def range_sums(
     """
     keys = list(keys)
     measures = sorted({o.measure for o in outputs})
+    wide = {m: _WHOLE if isinstance(facts.schema[m].dataType, IntegralType) else facts.schema[m].dataType for m in measures}
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -105,17 +113,24 @@ def range_sums(
         as_of_col,
         _PERIOD,
         _SIGN,
-        *[F.lit(None).cast(facts.schema[m].dataType).alias(m) for m in measures],
+        *[F.lit(None).cast(wide[m]).alias(m) for m in measures],
     )
 
     # One row per (keys, day) before the window: the grouping shuffle spreads
     # a busy key over many tasks by day, and the window then holds at most
     # one fact row per calendar day of the key.
+    reach = bounded.select(
+        F.explode(F.array(*[F.col(f"_rs_s{i}") for i in range(len(periods))])).alias("first"),
+        F.greatest(F.lit(None).cast("date"), *[F.col(f"_rs_e{i}") for i in range(len(periods))]).alias("last"),
+    )
+    within = F.col(date_col).between(reach.agg(F.min("first")).scalar(), reach.agg(F.max("last")).scalar())
     daily = (
-        facts.where(not_null & F.col(date_col).isNotNull())
+        facts.where(not_null & within)
         .groupBy(*keys, F.col(date_col).alias(_DATE))
-        .agg(*[F.sum(m).cast(facts.schema[m].dataType).alias(m) for m in measures])
+        .agg(*[F.sum(F.col(m).cast(wide[m])).cast(wide[m]).alias(m) for m in measures])
     )
+    if keys:
+        daily = daily.join(pts.select(*keys).distinct(), keys, "left_semi")
     fact_rows = daily.select(
         *keys,
         _DATE,
@@ -137,13 +152,13 @@ def range_sums(
         as_of_col,
         _PERIOD,
         _SIGN,
-        *[F.coalesce(F.sum(m).over(w), F.lit(0).cast(facts.schema[m].dataType)).alias(f"_rs_p_{m}") for m in measures],
+        *[F.coalesce(F.sum(m).over(w), F.lit(0).cast(wide[m])).alias(f"_rs_p_{m}") for m in measures],
     )
     aggs = [
         F.coalesce(
             F.sum(F.when(F.col(_PERIOD) == i, F.col(_SIGN) * F.col(f"_rs_p_{out.measure}"))),
             F.lit(0),
-        ).cast(facts.schema[out.measure].dataType).alias(out.name)
+        ).try_cast(facts.schema[out.measure].dataType).alias(out.name)
         for i, out in zip(index_of, outputs)
     ]
     return running.where(F.col(_KIND) == 1).groupBy(*keys, as_of_col).agg(*aggs)

@@ -1,43 +1,31 @@
 """Connected components of customers and traders linked by trades.
 
-The graph is bipartite: customers on one side, traders on the other, an
-edge for each customer-trader pair that traded.  Every node's label starts
-at the smallest customer id it touches and is lowered, round by round, to
-the smallest label among its neighbours' neighbours (min-label
-propagation).  Labels only decrease, so the loop ends once a round changes
-nothing; each round is a pair of joins and grouped minimums over the
-distinct edges, and the labels are written out after every round so the
-plan never grows with the number of rounds.
+Customers and traders are the nodes of one graph, with an edge for each
+customer-trader pair that traded.  A node is a pair of its kind and id; customers
+sort first, so a component's smallest node is its smallest customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.session import materialize
+from quotewise.operators.components import connected_components
+
+_KINDS = ("customer", "trader")
+
+
+def _node(kind: str, name: str) -> Column:
+    return F.struct(F.lit(_KINDS.index(kind)).alias("kind"), F.col(name).cast("bigint").alias("id"))
 
 
 def trading_components(trades: DataFrame) -> DataFrame:
     """(node_type, node_id, component_id): component_id is the smallest
     customer id connected to the node."""
-    edges = materialize(
-        trades.where(F.col("customer_id").isNotNull() & F.col("trader_id").isNotNull())
-        .select(F.col("customer_id").alias("c"), F.col("trader_id").alias("t"))
-        .distinct()
-    )
-    trader = materialize(edges.groupBy("t").agg(F.min("c").alias("label")))
-    customer = None
-    while True:
-        new_customer = edges.join(trader, "t").groupBy("c").agg(F.min("label").alias("label"))
-        new_customer = materialize(new_customer)
-        new_trader = materialize(edges.join(new_customer, "c").groupBy("t").agg(F.min("label").alias("label")))
-        changed = (
-            new_trader.alias("n").join(trader.alias("o"), "t").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        trader, customer = new_trader, new_customer
-        if changed == 0:
-            break
-    return customer.select(F.lit("customer").alias("node_type"), F.col("c").alias("node_id"), F.col("label").alias("component_id")).unionByName(
-        trader.select(F.lit("trader").alias("node_type"), F.col("t").alias("node_id"), F.col("label").alias("component_id"))
+    pairs = trades.where(F.col("customer_id").isNotNull() & F.col("trader_id").isNotNull()).select("customer_id", "trader_id").distinct()
+    placed = connected_components(pairs.select(_node("customer", "customer_id").alias("a"), _node("trader", "trader_id").alias("b")))
+    return placed.select(
+        F.when(F.col("node.kind") == 0, _KINDS[0]).otherwise(_KINDS[1]).alias("node_type"),
+        F.col("node.id").alias("node_id"),
+        F.col("component.id").alias("component_id"),
     )

@@ -17,7 +17,7 @@ from quotewise.functions.periods import utc_date
 from quotewise.operators.numbering import number_within_groups
 from quotewise.plans.enrich import enrich
 from quotewise.sources.requests import REQUEST_COLUMNS, classify_lines
-from quotewise.streaming.tables import append_new_rows
+from quotewise.streaming.tables import append_new_rows, read_rows
 
 HISTORY_COLUMNS = ["line_id", "received_at", "raw"]
 
@@ -44,12 +44,15 @@ def make_history_handler(history_dir: str):
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    return spark.read.parquet(history_dir).select(*HISTORY_COLUMNS)
+    return read_rows(spark, history_dir, HISTORY_COLUMNS, "line_id bigint, received_at timestamp, raw string")
 
 
-def search_history(history: DataFrame) -> DataFrame:
-    """Each customer's accepted requests numbered 1, 2, ... oldest first."""
+def search_history(history: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Each customer's accepted requests numbered 1, 2, ... oldest first; only
+    those of ``customers`` (a ``customer_id`` column) if given."""
     parsed = classify_lines(history, line_col="raw").where(F.col("reason").isNull())
+    if customers is not None:
+        parsed = parsed.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     one = parsed.select("customer_id", "line_id", "received_at", "raw").dropDuplicates(["line_id"])
     numbered = number_within_groups(one, ["customer_id"], [F.col("received_at"), F.col("line_id")], name="n")
     return numbered.select("customer_id", F.col("n").cast("int").alias("n"), "line_id", "raw")
@@ -57,10 +60,10 @@ def search_history(history: DataFrame) -> DataFrame:
 
 def replay(commands: DataFrame, history: DataFrame, trades: DataFrame, successful: DataFrame, **enrich_args) -> DataFrame:
     """Replayed requests enriched as of their replay dates."""
-    numbered = search_history(history).select(F.col("customer_id").alias("_cust"), F.col("n").alias("_pos"), "line_id", "raw")
     cmds = commands.where(F.col("customer_id").isNotNull() & (F.col("position") >= 1)).select(
         "command_id", "customer_id", "position", "issued_at"
     )
+    numbered = search_history(history, cmds).select(F.col("customer_id").alias("_cust"), F.col("n").alias("_pos"), "line_id", "raw")
     chosen = cmds.join(numbered, (F.col("customer_id") == F.col("_cust")) & (F.col("position") == F.col("_pos")), "inner")
     parsed = classify_lines(chosen.select("command_id", "issued_at", "line_id", "raw"), line_col="raw")
     requests = parsed.select(

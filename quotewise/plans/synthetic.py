@@ -7,12 +7,13 @@ output does not depend on partitioning, task order or retries.
 
 The expansion is the product of the two static lists (it is what the
 generator is for), so its size is fixed by the list sizes and the optional
-row limits, never by trade history.  The instrument list is broadcast when it
-is small enough, which the limit makes checkable.
+row limits, never by trade history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,6 @@ MAX_TRADES_PER_PAIR = 14
 PRICE_SPREAD = 0.5
 WINDOW_SECONDS = 365 * 24 * 3600
 
-_BROADCAST_ROWS = 100_000
 _LONG_MAX = 9_223_372_036_854_775_807
 _U53 = 2**53
 
@@ -65,7 +65,7 @@ def synthetic_trades(
 
     ``counterparties`` has trader_id and entity_id; ``instruments`` has isin
     and price (rows with a null price are skipped).  ``end_time`` is an ISO
-    timestamp (UTC); trades fall in the 365 days before it.  The limits keep
+    timestamp, in UTC unless it names an offset; trades fall in the 365 days before it.  The limits keep
     the first N rows of each list in id order.
     """
     cps = _first_rows(counterparties.select("trader_id", "entity_id"), counterparty_limit, ["trader_id", "entity_id"])
@@ -74,8 +74,6 @@ def synthetic_trades(
     )
     cps = _with_occurrence(cps, ["trader_id", "entity_id"], "_cp_occ")
     ins = _with_occurrence(ins, ["isin", "price"], "_in_occ")
-    if instrument_limit is not None and instrument_limit <= _BROADCAST_ROWS:
-        ins = F.broadcast(ins)
     pairs = cps.crossJoin(ins)
 
     def draw(k: int, *extra: Column) -> Column:
@@ -89,9 +87,10 @@ def synthetic_trades(
 
     n = (F.pmod(draw(0), F.lit(MAX_TRADES_PER_PAIR)) + 1).cast("int")
     trades = pairs.select("*", F.explode(F.sequence(F.lit(1), n)).alias("_i"))
-    end = F.lit(end_time).cast("timestamp")
+    end = dt.datetime.fromisoformat(end_time)
+    end_seconds = int((end if end.tzinfo else end.replace(tzinfo=dt.UTC)).timestamp())
     offset = F.floor(uniform(1) * WINDOW_SECONDS).cast("long")
-    ts = F.timestamp_seconds(F.unix_seconds(end) - offset)
+    ts = F.timestamp_seconds(F.lit(end_seconds) - offset)
     px = F.col("price") + (uniform(2) * 2 - 1) * PRICE_SPREAD
     return trades.select(
         F.col("trader_id").cast("bigint").alias("trader_id"),

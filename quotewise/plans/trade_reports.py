@@ -195,12 +195,14 @@ def security_price_quantiles_approx(trades: DataFrame, accuracy: int = 10_000) -
     )
 
 
-def security_distinct_customers_approx(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per security and month (HyperLogLog++)."""
+def security_distinct_customers_approx(trades: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Estimated distinct customers per security and month, from HyperLogLog
+    sketches of up to 2^lg_buckets buckets (standard error 1.6% at 12), which
+    stay small for small groups."""
     return (
         trades.where(_nn("security_id", "trade_date", "customer_id"))
         .groupBy("security_id", month_start(F.col("trade_date")).alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("trades"), F.approx_count_distinct("customer_id", rsd).alias("_est"))
+        .agg(F.count(F.lit(1)).alias("trades"), F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_buckets)).alias("_est"))
         .select(
             "security_id", "month_start", "trades",
             F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("trades")).cast("bigint").alias("customers"),

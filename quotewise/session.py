@@ -13,13 +13,16 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a private folder is
-    made once and registered as the session's checkpoint directory.
+    When a local session has none, a private folder is made once and registered
+    as the session's checkpoint directory.  On a cluster that is an error, since
+    executors do not see each other's folders.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"Set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quotewise-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quotewise.functions.json_lines import is_one_object
+from quotewise.operators.range_sums import RangeSum, range_sums
 from quotewise.operators.rollup import daily_rollup
 
 OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": "_corrupt"}
@@ -38,3 +39,11 @@ def test_extreme_trades_leave_other_rows_right(spark):
     assert got["X"].notional == 1e14
     assert abs(got["Y"].notional - 1.2345678) < 1e-12
     assert got["Z"].volume is None and got["Z"].buy_volume == 9 * 10**18
+
+
+def test_sums_over_ranges_hold_extreme_quantities(spark):
+    last, this = dt.date(2024, 4, 30), dt.date(2024, 5, 6)
+    facts = [("a", last, 9 * 10**18), ("a", last, 9 * 10**18), ("a", this, 5), ("b", last, 7)]
+    points = spark.createDataFrame([("a", this), ("b", this), ("a", dt.date(2024, 6, 3))], "k string, as_of date")
+    sums = range_sums(spark.createDataFrame(facts, "k string, trade_date date, qty bigint"), points, ["k"], [RangeSum("v", "qty", "previous_month")])
+    assert {(r.k, r.as_of.month): r.v for r in sums.collect()} == {("a", 5): None, ("b", 5): 7, ("a", 6): 5}
