@@ -15,9 +15,9 @@ texts make classes, whose smallest id stands for the class, and two texts of one
 class are not checked.  Leaders have met every member and leave; the others go
 on with more leaders each time, until one class is left in the bucket.  Members
 of small classes lead first, so a large class need never lead, and every pair of
-a bucket is either checked or in one class.  Texts that merely share a common
-passage can fill a bucket without being similar; such buckets are split by a
-second band, since similar texts agree in several.
+a bucket is either checked or in one class.  A pair that agrees in several bands
+is checked in the first of them.  So the pairs to check grow with the square of
+the number of texts in a bucket that are neither linked nor far apart.
 """
 
 from __future__ import annotations
@@ -34,15 +34,13 @@ from quotewise.operators.components import connected_components
 from quotewise.session import materialize
 
 SHINGLE_WORDS = 5
-#: A pair at a similarity of 0.8 shares two bands or more with probability 0.9999.
+#: A pair at a similarity of 0.8 shares a band with probability 0.99999.
 BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
 BIT_WORDS = -(-SLOTS // 64)
 #: A bucket with several classes left gets so many times as many leaders in the
 #: next round.
 MORE_LEADERS = 4
-#: Buckets left after a round of so many leaders are split by a second band.
-SPLIT_AFTER = 16
 #: Bits of each slot that are compared before shingles are.
 SLOT_BITS = 4
 
@@ -130,6 +128,10 @@ def _may_be_similar(a: str, b: str, similarity: float) -> Column:
     return F.expr(" + ".join(f"bit_count({word})" for word in words)) <= most
 
 
+def _first_common_band(a: str, b: str) -> Column:
+    return F.array_position(F.zip_with(a, b, lambda x, y: x == y), True) - 1
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
@@ -158,21 +160,20 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id BIGINT, shingles ARRAY<INT>"))
-    bits = materialize(sketched.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "bits"))
+    bits = materialize(sketched.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "bits", "bands"))
     leaders = 1
     classes = documents.sparkSession.createDataFrame([], "node BIGINT, component BIGINT")
     while not members.isEmpty():
         placed = _with_class(members, classes)
         first = materialize(_leaders(placed, leaders))
-        leading = first.join(bits, "id").select("band", "key", F.col("id").alias("leader"), F.col("class").alias("led_class"), F.col("bits").alias("led_bits"))
+        leading = first.join(bits, "id").select("band", "key", *[F.col(name).alias(f"led_{name}") for name in ("id", "class", "bits", "bands")])
         led = placed.join(bits, "id").join(leading, ["band", "key"]).where("class != led_class")
-        unlinked = led.where(_may_be_similar("bits", "led_bits", similarity)).select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
+        near = led.where(_may_be_similar("bits", "led_bits", similarity)).where(_first_common_band("bands", "led_bands") == F.col("band"))
+        unlinked = near.select(F.greatest("id", "led_id").alias("id"), F.least("id", "led_id").alias("leader")).distinct()
         links = materialize(_similar(unlinked, sets, similarity))
         if not links.isEmpty():
             classes = materialize(connected_components(classes.union(links)))
         members = _of_several_classes(members.join(first, ["band", "key", "id"], "left_anti"), classes)
-        if leaders == SPLIT_AFTER:
-            members = _in_company(_split(materialize(members), sketched))
         members = materialize(members)
         leaders *= MORE_LEADERS
     texts = copies.join(classes.select(F.col("node").alias("id"), F.col("component").alias("class_id")), "id", "left")
@@ -199,20 +200,6 @@ def _of_several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(mixed.where("low < high").select("band", "key"), ["band", "key"])
 
 
-def _split(members: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Each member's bucket once for every other band of its text; texts stay
-    together where they agree in both."""
-
-    def both(key: Column, band: Column) -> Column:
-        mine, other = F.struct(F.col("band").alias("b"), F.col("key").alias("k")), F.struct(band.alias("b"), key.alias("k"))
-        low, high = F.least(mine, other), F.greatest(mine, other)
-        return F.struct((low["b"] * BANDS + high["b"]).alias("band"), F.xxhash64(low["k"], high["k"]).alias("key"))
-
-    pairs = F.filter(F.transform("bands", both), lambda pair: pair["band"] != F.col("band") * (BANDS + 1))
-    bands = sketched.select(F.col("doc_id").alias("id"), "bands")
-    return members.join(bands, "id").select("id", F.inline(pairs)).distinct()
-
-
 def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``class``, the text itself where it has no link."""
     named = classes.select(F.col("node").alias("id"), F.col("component").alias("_class"))
