@@ -4,8 +4,8 @@ A refresh recomputes only the dates whose trades changed.  Changes are found
 by comparing a per-date fingerprint (row count and an order-independent sum
 of row hashes) of the current trades with the one stored at the last
 refresh; only the changed dates are rolled up and their partitions
-overwritten (dynamic partition overwrite), and dates with no trades left are
-removed.
+overwritten (dynamic partition overwrite).  Readers see only dates that have a
+fingerprint, so dates with no trades left are gone though their files stay.
 """
 
 from __future__ import annotations
@@ -68,18 +68,11 @@ def refresh_daily_rollup(trades: DataFrame, table_dir: str) -> DataFrame:
         .partitionBy("trade_date")
         .parquet(data_path)
     )
-    # Dates whose trades all disappeared: their partitions were written by
-    # this table's own refreshes, so removing them is the table's business.
-    removed = [r.trade_date for r in changes.where(F.col("change") == "removed").select("trade_date").collect()]
-    if removed:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for d in removed:
-            p = jvm.org.apache.hadoop.fs.Path(f"{data_path}/trade_date={d.isoformat()}")
-            p.getFileSystem(conf).delete(p, True)
     new_fp.write.mode("overwrite").parquet(fp_path)
     return changes
 
 
 def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/data")
+    rolled = spark.read.parquet(f"{table_dir}/data")
+    current = spark.read.parquet(f"{table_dir}/fingerprints").select("trade_date")
+    return rolled.join(current, "trade_date", "left_semi").select(*rolled.columns)
