@@ -1,14 +1,20 @@
-"""Restoring words that were disguised to get past a filter.
+"""Finding the words behind disguises that are meant to get past a filter.
 
-A disguised word is read as the output of a noisy channel.  Each character can
-stand for itself or for the letters it looks like, a repeated character can be
-one letter held down, and a separator between single letters can be nothing or
-a word break.  That makes a lattice of readings, and the Viterbi path through
-it, under a model of which letters follow which, is the restored text.
+A disguised word can have look-alikes in place of letters, letters held down
+and separators between its letters.  Every word with such a trace is read in all
+the ways it allows, and the readings are added to the text, which itself stays:
+so neither a disguise nor an ordinary word that looks like one hides a word.
+
+Where the words in a row of single letters begin and end is open, and a few words
+have too many readings.  These are read as the output of a noisy channel: the
+Viterbi path through the lattice of readings, under a model of which letters
+follow which, is the restored text.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 from collections.abc import Iterator
 
@@ -38,13 +44,23 @@ CHANGED, HELD, BREAK = 1.0, 2.0, 3.0
 #: Readings kept at a step, one per last three letters.
 READINGS = 32
 
-_MARKS = re.escape("".join(LOOKALIKES))
-_FLAGGED = rf"[{_MARKS}][a-z]|{'|'.join(3 * chr(c) for c in range(97, 123))}|\b[a-z][ ._*-][a-z{_MARKS}][ ._*-][a-z{_MARKS}]\b"
-_DISGUISED = re.compile(
-    rf"(?<![^\W_])[a-z](?:[ ._*-][a-z{_MARKS}]){{2,}}(?![^\W_])"
-    rf"|[a-z{_MARKS}]*[{_MARKS}][a-z][a-z{_MARKS}]*[a-z0-9]"
-    r"|[a-z]*([a-z])\1\1[a-z]*"
-)
+#: Ways to read a word that are tried; with more, only the likeliest is.
+MOST_READINGS = 64
+#: Words whose readings a task keeps at hand.
+KNOWN_WORDS = 200_000
+
+_MARKS = "".join(LOOKALIKES)
+_MARK = re.escape(_MARKS)
+#: Marks that also stand beside words as punctuation.
+_BESIDE = "@!|"
+_TWICE = "|".join(2 * chr(c) for c in range(97, 123))
+_TRACE = rf"[{_MARK}].*[a-z]|[a-z].*[{_MARK}]|{_TWICE}"
+_BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}{_MARK}]+"
+_SPACED_TRACE = rf"(?:^|[^\p{{L}}\p{{N}}])[a-z{_MARK}](?:[ ._*-][a-z{_MARK}]){{2}}(?:[^\p{{L}}\p{{N}}]|$)"
+_SPACED = re.compile(rf"(?<![^\W_])[a-z{_MARK}](?:[ ._*-][a-z{_MARK}]){{2,}}(?![^\W_])")
+_LETTER = re.compile("[a-z]")
+_HELD = re.compile(r"(.)\1\1+")
+_RUNS = re.compile(r"(.)\1?", re.S)
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +105,7 @@ def restore(span: str, model: list[float]) -> str:
                 offer(state, score, text)
                 offer(0, score + model[state * SYMBOLS] - BREAK, text + " ")
                 continue
-            if c == before:
+            if c == before and not spaced:
                 offer(state, score - HELD, text)
             for letter in LOOKALIKES.get(c, c):
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 27
@@ -100,18 +116,77 @@ def restore(span: str, model: list[float]) -> str:
     return max((score + model[state * SYMBOLS], text) for state, (score, text) in paths.items())[1]
 
 
-def restored_texts(texts: pa.Array, model: list[float]) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case texts with every disguised stretch restored, and how many
-    each had.  Only texts with a trace of disguise are looked at closely."""
+def readings(word: str, model: list[float]) -> set[str]:
+    """All ways to read a lower-case word: look-alikes as any of their letters,
+    letters that repeat as one or two, and look-alikes at its ends also as
+    punctuation."""
+    word = _HELD.sub(r"\1\1", word)
+    out = set()
+    for start in {word, word.lstrip("@"), word.lstrip(_BESIDE), word.lstrip(_MARKS)}:
+        for part in {start, start.rstrip("!"), start.rstrip(_BESIDE), start.rstrip(_MARKS)}:
+            ways = [_ways(m[0]) for m in _RUNS.finditer(part)]
+            if math.prod(map(len, ways)) <= MOST_READINGS:
+                out.update(map("".join, itertools.product(*ways)))
+            else:
+                out.add(restore(part, model))
+    return out - {""}
+
+
+def _ways(run: str) -> list[str]:
+    letters = LOOKALIKES.get(run[0], run[0])
+    if len(run) == 1:
+        return list(letters)
+    return [*letters, *map("".join, itertools.product(letters, repeat=2))]
+
+
+def _spaced_readings(text: str, model: list[float]) -> list[str]:
+    """A string of readings for each row of single letters in a text."""
+    out = []
+    for match in _SPACED.finditer(text):
+        if _LETTER.search(match[0]):
+            parts = [match[0][::2], match[0][2::2], *restore(match[0], model).split()]
+            out.append(" ".join(sorted(set().union(*(readings(part, model) for part in parts)))))
+    return out
+
+
+def _is_disguised(word: str) -> bool:
+    core = word.strip(_MARKS) if word[-1] in _BESIDE or word[0] in _BESIDE else word
+    return bool(_HELD.search(core)) or any(c in LOOKALIKES for c in core)
+
+
+def restored_texts(texts: pa.Array, model: list[float], known: dict[str, tuple[str, bool]]) -> tuple[pa.Array, np.ndarray]:
+    """Lower-case texts followed by the readings of their disguised words, and
+    how many different words and rows of single letters were disguised in each.
+    A letter that is merely doubled is read both ways but not counted.
+
+    ``known`` keeps the readings of words from one call to the next.
+    """
     texts = pc.fill_null(texts, "")
-    flagged = np.flatnonzero(pc.match_substring_regex(texts, _FLAGGED).to_numpy(zero_copy_only=False))
-    changed = np.zeros(len(texts), np.int64)
-    if not len(flagged):
-        return texts, changed
-    new = []
-    for k, text in zip(flagged, texts.take(pa.array(flagged)).to_pylist(), strict=True):
-        text, changed[k] = _DISGUISED.subn(lambda m: restore(m[0], model), text)
-        new.append(text)
-    mask = np.zeros(len(texts), bool)
-    mask[flagged] = True
-    return pc.replace_with_mask(texts, pa.array(mask), pa.array(new, texts.type)), changed
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _BETWEEN_WORDS, " "))
+    rows, coded = pc.list_parent_indices(words).to_numpy(), pc.list_flatten(words).dictionary_encode()
+    traced = np.flatnonzero(pc.match_substring_regex(coded.dictionary, _TRACE).to_numpy(zero_copy_only=False))
+    read, counted = [], np.zeros(len(traced), np.int64)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    for k, word in enumerate(coded.dictionary.take(pa.array(traced)).to_pylist()):
+        if word not in known:
+            known[word] = " ".join(readings(word, model) - {word}), _is_disguised(word)
+        text, counted[k] = known[word]
+        read.append(text)
+
+    place = np.full(len(coded.dictionary), -1)
+    place[traced] = np.arange(len(traced))
+    place = place[coded.indices.to_numpy()]
+    keys = np.unique(rows[place >= 0].astype(np.int64) * max(1, len(traced)) + place[place >= 0])
+    row, place = np.divmod(keys, max(1, len(traced)))
+    changed = np.bincount(row, counted[place], len(texts)).astype(np.int64)
+
+    spaced = np.flatnonzero(pc.match_substring_regex(texts, _SPACED_TRACE).to_numpy(zero_copy_only=False))
+    of_spaced = [""] * len(texts)
+    for k, text in zip(spaced, texts.take(pa.array(spaced, pa.int64())).to_pylist(), strict=True):
+        found = _spaced_readings(text, model)
+        of_spaced[k] = " ".join(found)
+        changed[k] += len(found)
+    ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+    of_words = pc.binary_join(pa.ListArray.from_arrays(ends, pa.array(read, pa.string()).take(pa.array(place))), " ")
+    return pc.binary_join_element_wise(texts.cast(pa.large_string()), of_words.cast(pa.large_string()), pa.array(of_spaced, pa.large_string()), pa.scalar(" ", pa.large_string())), changed

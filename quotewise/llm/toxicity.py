@@ -1,6 +1,6 @@
 """Toxicity scores of documents, robust to disguised words.
 
-Texts are restored first (see :mod:`quotewise.llm.deobfuscation`).  The score is
+Disguised words are read first (see :mod:`quotewise.llm.deobfuscation`).  The score is
 a logistic model of which words occur: labelled documents give the words that
 are more frequent in toxic ones, and an L1 penalty keeps those that explain the
 labels best, so words that merely stand beside them, or in many copies of one
@@ -39,9 +39,9 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-def _distinct_words(texts: pa.Array, letters: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word hashes with their rows, and the stretches restored."""
-    texts, changed = restored_texts(texts, letters)
+def _distinct_words(texts: pa.Array, letters: list[float], read: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes with their rows, and the disguises found."""
+    texts, changed = restored_texts(texts, letters, read)
     words = hashed_words(texts, NO_LETTER)
     order = np.lexsort((words.hash, words.row))
     row, word = words.row[order], words.hash[order].view(np.int64)
@@ -77,9 +77,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = letters.tolist()
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read: dict = {}
         for batch in batches:
             for piece in pieces(batch, "text"):
-                rows, words, _ = _distinct_words(piece.column("text"), known)
+                rows, words, _ = _distinct_words(piece.column("text"), known, read)
                 ends = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic"), pa.ListArray.from_arrays(ends, pa.array(words))], ["doc_id", "toxic", "words"])
 
@@ -117,10 +118,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = model.letters.tolist()
+        letters, read = model.letters.tolist(), {}
         for batch in batches:
             for piece in pieces(batch, "text"):
-                rows, words, changed = _distinct_words(piece.column("text"), letters)
+                rows, words, changed = _distinct_words(piece.column("text"), letters, read)
                 total = np.full(len(piece), model.intercept)
                 if len(model.words):
                     at = np.searchsorted(model.words, words).clip(max=len(model.words) - 1)
@@ -133,7 +134,7 @@ def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, n_restored``: the probability that a document is toxic,
-    and how many disguised stretches were restored in it.
+    and how many different disguises were found in it.
 
     Null and empty texts get the score of a text without telling words.  Rows
     that repeat stay.  doc_id is an integer.  An empty table gives an empty
