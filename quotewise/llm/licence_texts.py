@@ -1,4 +1,15 @@
-"""Short open licences in full, and the notices that stand for long ones."""
+"""Open licences in full, and the notices and SPDX lines that stand for them.
+
+Long licences are files in the folder ``known_licences``, named after the
+licence.  A licence has the same name whether or not later versions of it may be
+used instead.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -77,14 +88,60 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
+#: Names of licences in notices of one line.
+_NAMES = {
+    "0BSD": ["BSD Zero Clause License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPL-3.0", "AGPLv3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPL-3.0", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPL-2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPL-3.0", "LGPLv3"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+} | {
+    f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 International License"]
+    for kind, name in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+}
+_SUBJECTS = ["", *(f"{what} is " for what in ("This work", "This project", "This software", "This program", "This code", "This file", "This library"))]
+_VERBS = ("licensed", "released", "distributed", "made available")
+
+
+def _long_licences() -> Iterator[tuple[str, str]]:
+    """Whole files, and the terms alone without advice on how to apply them."""
+    for file in files("quotewise.llm").joinpath("known_licences").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text("utf-8")
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            for part in {text, terms + end, terms}:
+                yield file.name.removesuffix(".txt"), part
+
+
+def _one_line_notices() -> Iterator[tuple[str, str]]:
+    for licence, names in _NAMES.items():
+        for name in names:
+            for subject in _SUBJECTS:
+                for verb in _VERBS:
+                    yield licence, f"{subject}{verb} under {name}"
+                    yield licence, f"{subject}{verb} under the {name}"
+                    yield licence, f"{subject}{verb} under the terms of the {name}"
+    for licence in files("quotewise.llm").joinpath("known_licences", "spdx_ids").read_text("utf-8").split():
+        yield re.sub(r"(-only|-or-later|\+)$", "", licence), f"SPDX-License-Identifier: {licence}"
+
+
 #: (licence, text); a licence may have several texts.
 KNOWN_LICENCES = (
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n" + _MIT_GRANT),
     ("MIT", "The MIT License (MIT)\n" + _MIT_GRANT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("ISC", _ISC_GRANT + _ISC_DISCLAIMER),
     ("ISC", "ISC License\n" + _ISC_GRANT + _ISC_DISCLAIMER),
     ("0BSD", _0BSD_GRANT + _ISC_DISCLAIMER),
@@ -93,10 +150,6 @@ KNOWN_LICENCES = (
     ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("BSD-3-Clause", "BSD 3-Clause License\n" + _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE_NOTICE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *_long_licences(),
+    *_one_line_notices(),
 )

@@ -22,12 +22,17 @@ EQUIVALENT_SPELLINGS = {
     r"\b(organi|authori|recogni)s(ation|ed)\b": "$1z$2",
     r"\b(fav|hon)our\b": "$1or",
 }
+#: What follows "copyright" where a wrapped sentence goes on, not a holder.
+_RUNNING_ON = (
+    r"[-,;.\"”]|[ \t]+(?:and|or|on|in|of|to|is|as|the|for|under|law|laws|licen[cs]es?|holders?|owners?|notices?|interests?|rights?|treaty|permission"
+    r"|statements?|disclaimers?|status|material|protection|resulting|infringement|conditions)\b"
+)
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in lower case, without copyright lines and
     punctuation, with equivalent spellings made one; no empty lines."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|all rights reserved\b).*$", "")
+    out = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\n]*(?:copyright\b(?!{_RUNNING_ON})|all rights reserved\b).*$", "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, other in EQUIVALENT_SPELLINGS.items():
         out = F.regexp_replace(out, spelling, other)
