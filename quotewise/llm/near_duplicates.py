@@ -1,10 +1,11 @@
-"""Near-duplicate classes of documents by ProbMinHash, banding and checking.
+"""Near-duplicate classes of documents by MinHash, banding and checking.
 
 Exact copies are found by digest and take part once.  Every other text becomes
-a weighted set of shingles (five words in a row), and the set a signature:
-each shingle arrives at random slots as a Poisson process whose rate is its
-weight, and a slot keeps the first to arrive.  Two texts agree in a slot with
-the probability Jaccard similarity of their sets.  A shingle stops arriving
+a set of distinct shingles (five words in a row), and the set a signature: each
+shingle arrives at random slots as a Poisson process, at the same rate however
+often the text repeats it, and a slot keeps the first to arrive.  Two texts agree in a slot with
+the Jaccard similarity of their sets as probability, which is also what links are
+checked by.  A shingle stops arriving
 once it is later than the latest slot of its text, which is early for long
 texts.
 
@@ -66,32 +67,30 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate([sums[whole], of_short])), np.concatenate([words.row[:full][whole], short])
 
 
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles by row: row, hash of 40 bits, and occurrences."""
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles by row: row and hash of 40 bits."""
     hashes, rows = shingles(words)
-    keys, counts = np.unique(rows.astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24), return_counts=True)
-    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1), counts
+    keys = np.unique(rows.astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24))
+    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1)
 
 
 def signatures(words: Words) -> np.ndarray:
-    """A row of SLOTS hashes per text; zeros for a text without words.  A
-    shingle that occurs n times weighs 1 + ln n."""
-    rows, ids, counts = _distinct(words)
-    rate = 1 + np.log(counts)
+    """A row of SLOTS hashes per text; zeros for a text without words."""
+    rows, ids = _distinct(words)
     first = np.full(words.rows * SLOTS, np.inf)
     kept = np.zeros(words.rows * SLOTS, np.uint64)
     state, time = mix(ids + _STEP), np.zeros(len(ids))
     while len(rows):
         state = state + _STEP
         draw = mix(state)
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / rate
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
         slot = rows * SLOTS + (mix(draw) % np.uint64(SLOTS)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
         kept[slot[won]] = ids[won] + np.uint64(1)
         latest = first.reshape(-1, SLOTS).max(axis=1)
         going = time < latest[rows]
-        rows, ids, rate, state, time = rows[going], ids[going], rate[going], state[going], time[going]
+        rows, ids, state, time = rows[going], ids[going], state[going], time[going]
     return kept.reshape(-1, SLOTS)
 
 
@@ -135,7 +134,7 @@ def _first_common_band(a: str, b: str) -> Column:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
-            rows, ids, _ = _distinct(hashed_words(piece.column("text")))
+            rows, ids = _distinct(hashed_words(piece.column("text")))
             ends = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
             sets = pa.ListArray.from_arrays(ends, pa.array((ids >> np.uint64(8)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), sets], ["doc_id", "shingles"])
