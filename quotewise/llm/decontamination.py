@@ -10,7 +10,9 @@ Every document is then read once.  The latent vector of a window of text is the
 sum of those of its words.  A window can only resemble a benchmark passage if
 enough of its TF-IDF weight lies in the latent space at all, which rules out
 nearly all windows before any passage is looked at.  Windows whose cosine with a
-passage is high are candidates, which the longest common subsequence of words
+passage is high are candidates.  A latent space of fixed rank holds little of each
+passage of a large benchmark, so places that share a few words in a row with a
+passage are candidates as well, whatever their cosine.  The longest common subsequence of words
 decides: alone if it covers most of the passage, or together with the passage's
 last sentence, its answer, if it covers less.
 """
@@ -27,15 +29,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.word_hashes import hashed_words, pieces
+from quotewise.llm.word_hashes import Words, hashed_words, mix, pieces
 
 TERMS = 1 << 16
 RANK = 64
 #: Words that windows start apart, and window lengths in such steps.
 STEP = 8
 WINDOWS = (1, 2, 4, 8)
-#: Benchmark passages the latent space is fitted on, at most.
-FITTED_PASSAGES = 20_000
+#: Words in a row that make a place a candidate.  With a fifth of a longer
+#: passage's words replaced, some four in a row are left.
+RUN_WORDS = 4
+#: Runs in more passages than this are passed over where a passage has others.
+COMMON_RUN = 100
 #: Benchmark passages that one reading of the corpus looks for.
 PASSAGES_AT_ONCE = 20_000
 
@@ -103,7 +108,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def latent_space(benchmark: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 3, seed: int = 5) -> np.ndarray:
     """An orthonormal basis, TERMS x rank, of the space that the benchmark's
     TF-IDF passages fill best, by randomised subspace iteration."""
-    texts = benchmark.where("text IS NOT NULL").select(F.lower("text").alias("text")).orderBy(F.xxhash64("text")).limit(FITTED_PASSAGES).repartition(8)
+    texts = benchmark.where("text IS NOT NULL").select(F.lower("text").alias("text")).repartition(8)
 
     def multiplied(basis: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +157,64 @@ def _contains(words: np.ndarray, part: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(words, len(part)) == part).all(axis=1).any())
 
 
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` words in a row."""
+    full = max(0, len(hashes) - length + 1)
+    out = np.zeros(full, np.uint64)
+    for k in range(length):
+        out = mix(out + hashes[k : k + full])
+    return out
+
+
+class Runs(NamedTuple):
+    """Runs of one length, by hash, with their passages and places there."""
+
+    length: int
+    hash: np.ndarray
+    passage: np.ndarray
+    place: np.ndarray
+
+
+def _passage_runs(passages: Passages) -> list[Runs]:
+    lengths = np.array([min(RUN_WORDS, len(words)) for words in passages.words])
+    out = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        at = np.flatnonzero(lengths == length)
+        runs = [_runs(passages.words[k], length) for k in at]
+        sizes = [len(r) for r in runs]
+        hashes, passage, place = np.concatenate(runs), np.repeat(at, sizes), np.concatenate([np.arange(n) for n in sizes])
+        _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        rare = count[which] <= COMMON_RUN
+        kept = rare | (np.bincount(passage[rare], minlength=len(lengths)) == 0)[passage]
+        order = np.flatnonzero(kept)[np.argsort(hashes[kept], kind="stable")]
+        out.append(Runs(length, hashes[order], passage[order], place[order]))
+    return out
+
+
+def _sharing_runs(words: Words, runs: list[Runs], passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """Row, first and last word around a place that shares a run with a passage,
+    and the passage."""
+    ends = np.cumsum(words.counts())
+    for length, hashes, passage, place in runs:
+        keys = _runs(words.hash, length)
+        low = np.searchsorted(hashes, keys)
+        found = np.flatnonzero((hashes[low.clip(max=len(hashes) - 1)] == keys) & (words.row[: len(keys)] == words.row[length - 1 :]))
+        low, count = low[found], np.searchsorted(hashes, keys[found], "right") - low[found]
+        which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at = np.repeat(found, count)
+        places = np.column_stack([words.row[at], passage[which], (at - place[which]) // STEP])
+        for row, k, step in np.unique(places, axis=0).tolist():
+            size = len(passages.words[k])
+            begin = ends[row - 1] if row else 0
+            yield row, max(begin, step * STEP - size // 2 - STEP), min(ends[row], step * STEP + size + size // 2 + 2 * STEP), k
+
+
+def _cosine(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
+    """Cosine of the TF-IDF vectors of two passages."""
+    x, y = (np.bincount(_terms(words), minlength=TERMS) * idf for words in (a, b))
+    return float(x @ y / max(np.linalg.norm(x) * np.linalg.norm(y), 1e-9))
+
+
 def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: float, covered: float, reworded: float) -> Callable:
     vectors = np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32)])
     queries, share, steps = [], [], []
@@ -164,6 +227,7 @@ def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: floa
         steps.append(next(s for s in WINDOWS if s * STEP >= min(len(words), STEP * WINDOWS[-1])))
     queries, share, steps = np.array(queries, np.float32), np.array(share), np.array(steps)
     squares = np.append(idf**2, 0).astype(np.float32)
+    runs = _passage_runs(passages)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,6 +242,14 @@ def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: floa
                     answer = lcs >= reworded and _contains(near, passages.answers[k])
                     if lcs >= covered or answer:
                         found[row, passages.items[k]] = max(found.get((row, passages.items[k]), (0.0, 0.0, False)), (lcs, float(score), answer))
+                for row, first, last, k in _sharing_runs(words, runs, passages):
+                    near, passage, key = words.hash[first:last], passages.words[k], (row, passages.items[k])
+                    lcs = common_subsequence(passage, near) / len(passage)
+                    if lcs < reworded or key in found and lcs <= found[key][0]:
+                        continue
+                    answer = _contains(near, passages.answers[k])
+                    if lcs >= covered or answer:
+                        found[key] = (lcs, _cosine(passage, near, idf), answer)
                 if found:
                     rows, items = zip(*found, strict=True)
                     parts = [piece.column("doc_id").take(pa.array(rows)), pa.array(items, pa.int64())]
