@@ -3,7 +3,9 @@
 A page is cut into blocks at block-level tags.  The first pass decides blocks
 by what they are made of: running text is long, full of stop words and has few
 links, and menus are the opposite.  Blocks in elements that never hold an
-article, such as menus, footers, forms and adverts, are decided by those.  Short
+article, such as menus, footers, forms and adverts, are decided by those.  A
+class name alone does not reject an element that the article itself lies in.
+Pages in languages without a stop list are judged by length and links.  Short
 blocks stay open.  In the second pass each takes the label of the nearest
 block decided in the first, the good one of two at the same distance.
 """
@@ -54,6 +56,8 @@ CLOSED_BY_NEXT = {"p": BLOCKS, "li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "d
 SHORT, LONG = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.12, 0.25
 MANY_LINKS = 0.35
+#: The same for running text inside an article.
+MOST_LINKS = 0.8
 
 _TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -68,10 +72,12 @@ _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=)|display\s*:\s*none|aria-hidden\s*=\s
 @dataclass
 class Block:
     """Text between two block-level tags.  ``section`` numbers the article it
-    lies in, 0 for none; ``good`` is None while undecided."""
+    lies in, 0 for none; ``named`` numbers the elements around it whose names
+    speak against an article; ``good`` is None while undecided."""
 
     section: int
     apart: bool
+    named: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -81,20 +87,55 @@ class Block:
 def _apart(tag: str, attributes: str, in_section: bool) -> bool:
     if tag in APART and not (tag == "header" and in_section):
         return True
+    return tag not in ("body", "html", *SECTIONS) and bool(_HIDDEN.search(attributes))
+
+
+def _named_apart(tag: str, attributes: str) -> bool:
     if tag in ("body", "html", *SECTIONS) or not attributes:
         return False
     names = {part for found in _NAMES.findall(attributes) for part in _PART.findall("".join(found).lower())}
-    return not names.isdisjoint(APART_NAMES) or bool(_HIDDEN.search(attributes))
+    return not names.isdisjoint(APART_NAMES)
+
+
+def _is_running(block: Block) -> bool:
+    return not block.apart and len(block.text.encode()) >= SHORT and block.linked <= MANY_LINKS * len(block.text)
+
+
+def _reject_named(found: list[Block], sections: list[int]) -> None:
+    """Reject what lies in elements with telling names, outer ones first, but for
+    those that hold an article or most of the page's running text while none
+    stands free before them.  ``sections`` has the section around each element."""
+    total = sum(len(b.text) for b in found if _is_running(b))
+    inside: dict[int, list[int]] = {}
+    for k, block in enumerate(found):
+        for element in block.named:
+            inside.setdefault(element, []).append(k)
+    kept: set[int] = set()
+    for element in sorted(inside):
+        first = inside[element][0]
+        named = found[first].named
+        if not kept.issuperset(named[: named.index(element)]):
+            continue
+        running = [found[k] for k in inside[element] if _is_running(found[k])]
+        if any(b.section > sections[element] for b in running):
+            keep = not any(b.section and _is_running(b) and kept.issuperset(b.named) for b in found[:first])
+        else:
+            keep = 2 * sum(len(b.text) for b in running) > total and not any(_is_running(b) and kept.issuperset(b.named) for b in found[:first])
+        if keep:
+            kept.add(element)
+    for block in found:
+        block.apart = block.apart or not kept.issuperset(block.named)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order, white space made single spaces."""
-    stack: list[tuple[str, bool, int]] = []  # tag, apart, section
+    stack: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, apart, section, named
     sections, links = 0, 0
+    around = [0]  # the section around each element with a telling name
     found = [Block(0, False)]
 
     def cut() -> None:
-        found.append(Block(stack[-1][2] if stack else 0, bool(stack) and stack[-1][1]))
+        found.append(Block(stack[-1][2] if stack else 0, bool(stack) and stack[-1][1], stack[-1][3] if stack else ()))
 
     for match in _TOKENS.finditer(page):
         token, tag = match[0], (match[3] or "").lower()
@@ -110,33 +151,49 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             found[-1].parts.append(" ")
         elif match[2]:
-            if any(t == tag for t, _, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif not match[4].endswith("/"):
             while stack and tag in CLOSED_BY_NEXT.get(stack[-1][0], ()):
                 stack.pop()
-            above = stack[-1] if stack else ("", False, 0)
+            above = stack[-1] if stack else ("", False, 0, ())
             inner = above[2]
             if tag in SECTIONS:
                 sections += 1
                 inner = sections
-            stack.append((tag, above[1] or _apart(tag, match[4], inner > 0), inner))
-        if tag in BLOCKS or stack and stack[-1][1] != found[-1].apart:
+            named = above[3]
+            if _named_apart(tag, match[4]):
+                named = (*named, len(around))
+                around.append(above[2])
+            stack.append((tag, above[1] or _apart(tag, match[4], inner > 0), inner, named))
+        if tag in BLOCKS or stack and (stack[-1][1], stack[-1][3]) != (found[-1].apart, found[-1].named):
             cut()
     for block in found:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [b for b in found if b.text]
+    found = [b for b in found if b.text]
+    _reject_named(found, around)
+    return found
+
+
+def _stop_words(text: str) -> tuple[int, int]:
+    """Stop words and all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
 
 
 def decide(found: list[Block]) -> None:
     """Label every block, first by its own make-up and then by neighbours."""
-    for block in found:
-        words = block.text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        links = block.linked / len(block.text)
-        if block.apart or links > MANY_LINKS:
+    counts = [_stop_words(block.text) for block in found]
+    running = [count for block, count in zip(found, counts, strict=True) if _is_running(block)]
+    listed = sum(s for s, _ in running) >= MANY_STOP_WORDS * sum(n for _, n in running)
+    for block, (stop, n) in zip(found, counts, strict=True):
+        stops, links = stop / n, block.linked / len(block.text)
+        in_article = block.section and len(block.text.encode()) >= SHORT and (stops >= MANY_STOP_WORDS or not listed)
+        if block.apart or links > (MOST_LINKS if in_article else MANY_LINKS):
             block.good = False
+        elif not listed and len(block.text.encode()) >= LONG:
+            block.good = True
         elif len(block.text) >= SHORT and stops >= MANY_STOP_WORDS or len(block.text) >= LONG and stops >= FEW_STOP_WORDS:
             block.good = True
         elif len(block.text) >= LONG and not block.section:
