@@ -21,6 +21,7 @@ from quotewise.llm.secrets import scan_history, span_list
 from quotewise.llm.sharding import interleaved_shards
 from quotewise.llm.token_shards import read_token_shards, stored_documents, write_token_shards
 from quotewise.llm.toxicity import fit_toxicity, score_toxicity
+from quotewise.llm.whitening import whiten
 from quotewise.session import new_work_dir
 from quotewise.sources.tables import read_table
 
@@ -108,3 +109,10 @@ def mixed_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first components of every usable embedding after whitening."""
+    return whiten(read_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )
