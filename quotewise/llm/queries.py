@@ -19,6 +19,7 @@ from quotewise.llm.near_duplicates import near_duplicate_classes
 from quotewise.llm.quality import judge_quality
 from quotewise.llm.secrets import scan_history, span_list
 from quotewise.llm.sharding import interleaved_shards
+from quotewise.llm.shingle_join import similar_documents
 from quotewise.llm.token_shards import read_token_shards, stored_documents, write_token_shards
 from quotewise.llm.toxicity import fit_toxicity, score_toxicity
 from quotewise.llm.whitening import whiten
@@ -116,3 +117,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whiten(read_table(spark, tables_dir, "embeddings")).select(
         "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
     )
+
+
+def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share most of their four-word shingles, as components."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
