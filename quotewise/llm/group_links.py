@@ -3,8 +3,8 @@
 Texts that share a rare feature form a group.  A group may hold a large share of
 all texts, so its pairs are not made as rows:
 
-1. Every member is compared with one leader of its group.  Leaders differ from
-   group to group, so texts that are alike are soon of one class.
+1. Every member is compared with one leader of its group; of groups with the same
+   members one is enough.
 2. Groups that still hold several classes are cut into tiles: pairs of blocks of
    bounded length.  A task compares small sketches of a whole tile at once and
    returns only pairs of different classes that may be similar.
@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from quotewise.operators.components import connected_components
 from quotewise.session import materialize
 
-#: Members of one class and band that meet in a tile.
+#: Members of a tile's side.  Larger groups are also cut into bands of sizes, and
+#: only neighbouring bands meet.
 BLOCK_ROWS = 2_048
-#: Ways to choose leaders.  A leader's id comes first after some bits are flipped.
-_FLIP = "(pmod(key, 8) * 613566757L)"
 
-#: Whether texts may be similar, from sizes and sketches.  Sketches are arrays with
-#: a last axis of 64-bit words; all others follow NumPy's rules for shapes.
+#: Pairs and sketch words that a task holds at once.
+_PAIRS_AT_ONCE, _WORDS_AT_ONCE = 1 << 20, 1 << 23
+
+#: Whether the texts of each pair may be similar, from their sizes and sketches, a
+#: row of 64-bit words each.
 MayLink = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _PAIRS = "a BIGINT, b BIGINT"
@@ -39,36 +41,50 @@ _MEMBER = ["id", "class", "size", "bits"]
 
 
 def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bits differ, word by word to keep memory small."""
-    total = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]), np.int32)
-    for word in range(a.shape[-1]):
-        total += np.bitwise_count(a[..., word] ^ b[..., word])
-    return total
+    """How many bits differ in each row."""
+    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+
+
+def _lengths(column: pa.Array) -> np.ndarray:
+    return column.value_lengths().to_numpy()
 
 
-def _words(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().view(np.uint64).reshape(len(column), -1)
+def _folded(column: pa.Array, words: int) -> np.ndarray:
+    """Sketches of one length.  A longer one is cut into parts of that length, and
+    a bit of the result tells whether it is set in an odd number of them."""
+    lengths = _lengths(column)
+    out = np.empty((len(column), words), np.uint64)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        values = column.take(pa.array(rows)).flatten().to_numpy().view(np.uint64)
+        out[rows] = np.bitwise_xor.reduce(values.reshape(len(rows), -1, words), axis=1)
+    return out
 
 
 def classes_of_groups(members: DataFrame, sketches: DataFrame, may_link: MayLink, linked: Callable[[DataFrame], DataFrame], band_ratio: float) -> DataFrame:
     """``node, component`` for every text with a link; ``component`` is the
     smallest id that its links lead to.
 
-    ``members`` has ``key, id``, each once; ``sketches`` has ``id, size, bits``.
-    ``linked`` keeps those of a table of pairs ``a, b`` that are similar.  Texts
-    whose sizes differ by more than the factor ``band_ratio`` are never linked.
+    ``members`` has ``key, id``, each once; ``sketches`` has ``id, size, bits``,
+    where longer sketches have twice the length of shorter ones, or four times and
+    so on, and those of texts that can be linked differ by one doubling at most.  ``linked`` keeps those of a table of pairs ``a, b`` that are similar.
+    Texts whose sizes differ by more than the factor ``band_ratio`` are never
+    linked.
     """
-    leaders = members.groupBy("key").agg(F.expr(f"min(id ^ {_FLIP})").alias("first"), F.expr(f"max(id ^ {_FLIP})").alias("last")).where("first < last")
-    crowded = materialize(members.join(leaders.selectExpr("key", f"first ^ {_FLIP} AS leader"), "key"))
-    stars = crowded.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    company = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    crowded = materialize(members.join(company, "key"))
+    groups = crowded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    groups = groups.groupBy("n", "low", "high", "all").agg(F.min("key").alias("key"))
+    grouped = materialize(crowded.join(groups.select("key", "n", F.expr("if(key % 2 = 0, low, high)").alias("leader")), "key"))
+    stars = grouped.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     links = materialize(linked(_sketched_pairs(stars, sketches, may_link)))
     classes = connected_components(links)
 
-    placed = crowded.select("key", "id").join(classes.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left")
-    placed = placed.withColumn("class", F.coalesce("class", "id"))
-    several = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    mixed = placed.join(several.where("n > 2 AND low < high").select("key"), "key").join(sketches, "id")
-    mixed = materialize(mixed.withColumn("band", F.floor(F.log(F.col("size")) / float(np.log(band_ratio))).cast("int")))
+    placed = grouped.where("n > 2").join(classes.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left")
+    placed = placed.select("key", "id", "n", F.coalesce("class", "id").alias("class"))
+    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    band = F.when(F.col("n") > BLOCK_ROWS, F.floor(F.log("size") / float(np.log(band_ratio)))).otherwise(0).cast("int")
+    mixed = materialize(placed.join(several, "key").join(sketches, "id").withColumn("band", band))
     more = materialize(linked(_tiled_pairs(mixed, may_link)))
     return classes if more.isEmpty() else connected_components(links.union(more))
 
@@ -76,9 +92,12 @@ def classes_of_groups(members: DataFrame, sketches: DataFrame, may_link: MayLink
 def _sketched_pairs(pairs: DataFrame, sketches: DataFrame, may_link: MayLink) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = (batch.column(name).to_numpy() for name in ("size_a", "size_b"))
-            wanted = may_link(*sizes, _words(batch.column("bits_a")), _words(batch.column("bits_b")))
-            yield batch.select(["a", "b"]).filter(pa.array(wanted))
+            words = np.minimum(_lengths(batch.column("bits_a")), _lengths(batch.column("bits_b")))
+            for length in np.unique(words):
+                part = batch.take(pa.array(np.flatnonzero(words == length)))
+                sizes = (part.column(name).to_numpy() for name in ("size_a", "size_b"))
+                wanted = may_link(*sizes, *(_folded(part.column(name), length) for name in ("bits_a", "bits_b")))
+                yield part.select(["a", "b"]).filter(pa.array(wanted))
 
     for end in "ab":
         pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")), end)
@@ -94,35 +113,65 @@ def _tiled_pairs(mixed: DataFrame, may_link: MayLink) -> DataFrame:
     near = (F.col("band_b") == F.col("band") + 1) | ((F.col("band_b") == F.col("band")) & (F.col("part_b") >= F.col("part")))
     tiles = blocks.join(others, "key").where(near).withColumn("tile", F.xxhash64("key", "band", "part", "band_b", "part_b"))
     same = (F.col("band") == F.col("band_b")) & (F.col("part") == F.col("part_b"))
-    left = tiles.select("key", "band", "part", "tile", F.lit(True).alias("left"), same.alias("right"))
-    right = tiles.where(~same).select("key", F.col("band_b").alias("band"), F.col("part_b").alias("part"), "tile", F.lit(False).alias("left"), F.lit(True).alias("right"))
-    dealt = placed.join(left.union(right), ["key", "band", "part"]).select("tile", "left", "right", *_MEMBER)
+    left = tiles.select("key", "band", "part", "tile", F.when(same, 2).otherwise(0).alias("side"))
+    right = tiles.where(~same).select("key", F.col("band_b").alias("band"), F.col("part_b").alias("part"), "tile", F.lit(1).alias("side"))
+    dealt = placed.join(left.union(right), ["key", "band", "part"]).select("tile", "side", *_MEMBER)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _runs(batches, "tile"):
-            ids, classes, sizes = (tile.column(name).to_numpy() for name in ("id", "class", "size"))
-            bits = _words(tile.column("bits"))
-            a, b = (np.flatnonzero(tile.column(side).to_numpy(zero_copy_only=False)) for side in ("left", "right"))
-            wanted = (classes[a][:, None] != classes[b]) & may_link(sizes[a][:, None], sizes[b], bits[a][:, None], bits[b])
-            at, to = np.nonzero(wanted)
-            one, two = ids[a[at]], ids[b[to]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-
-    return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, _PAIRS).distinct()
-
-
-def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Rows of equal ``column``, which follow each other, as one batch each."""
+        for tiles in _whole_runs(batches, "tile"):
+            ids, classes, sizes = (tiles.column(name).to_numpy() for name in ("id", "class", "size"))
+            lengths = _lengths(tiles.column("bits"))
+            sketches: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            for a, b in _tile_pairs(tiles.column("tile").to_numpy(), tiles.column("side").to_numpy()):
+                apart = classes[a] != classes[b]
+                a, b = a[apart], b[apart]
+                shorter, longer = np.minimum(lengths[a], lengths[b]), np.maximum(lengths[a], lengths[b])
+                for words in np.unique(shorter):
+                    near = np.flatnonzero((shorter == words) & (longer <= 2 * words))
+                    if words not in sketches:
+                        rows = np.flatnonzero((lengths == words) | (lengths == 2 * words))
+                        place = np.zeros(len(ids), np.int64)
+                        place[rows] = np.arange(len(rows))
+                        sketches[words] = place, _folded(tiles.column("bits").take(pa.array(rows)), words)
+                    place, bits = sketches[words]
+                    for part in np.array_split(near, 1 + len(near) * words // _WORDS_AT_ONCE):
+                        one, two = a[part], b[part]
+                        kept = may_link(sizes[one], sizes[two], bits[place[one]], bits[place[two]])
+                        ends = ids[one[kept]], ids[two[kept]]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+    return dealt.repartition("tile").sortWithinPartitions("tile", "side").mapInArrow(compare, _PAIRS).distinct()
+
+
+def _tile_pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows to compare: those of a tile's left side (0) with its right side (1), or
+    all of one block (2) with each other.  Rows are in order of tile and side."""
+    ends = np.searchsorted(tiles, tiles, "right")
+    rows = np.arange(len(tiles))
+    rights = np.concatenate([[0], np.cumsum(sides == 1)])
+    first = np.where(sides == 2, rows + 1, np.where(sides == 0, ends - (rights[ends] - rights[rows]), ends))
+    count = ends - first
+    done = np.concatenate([[0], np.cumsum(count)])
+    start = 0
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(done, done[start] + _PAIRS_AT_ONCE, "right")) - 1)
+        n = count[start:stop]
+        a = np.repeat(rows[start:stop], n)
+        yield a, first[a] + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        start = stop
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that do not split rows of equal ``column``, which
+    follow each other."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        values = batch.column(column).to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(batch)]
-        for start, end in zip(cuts, cuts[1:]):
-            if start == end:
-                continue
-            if held and held[0].column(column)[0].as_py() != values[start]:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
+        changes = np.flatnonzero(np.diff(batch.column(column).to_numpy()))
+        if len(changes):
+            cut = int(changes[-1]) + 1
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+            batch = batch.slice(cut)
+        held.append(batch)
     if held:
         yield pa.concat_batches(held)

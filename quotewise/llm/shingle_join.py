@@ -7,10 +7,10 @@ shingles of both, so documents meet in groups by these alone.  Which shingles ar
 common comes from counts over all documents, kept for hashed cells so that their
 size is fixed; any order gives the same links, a good one small groups.
 
-Groups are compared in tiles of documents of neighbouring sizes.  A hashed bitmap
-holds for each bit whether an odd number of shingles falls on it, so bits that
-differ count shingles that only one document has, and bound the overlap from
-above.  Pairs that pass are decided by intersecting the sorted shingle arrays.
+Groups are compared in tiles of documents of neighbouring sizes.  A hashed bitmap,
+longer for larger sets, holds for each bit whether an odd number of shingles falls
+on it, so bits that differ count shingles that only one document has, and bound the
+overlap from above.  Pairs that pass are decided by intersecting the sorted shingle arrays.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from quotewise.session import materialize
 SHINGLE_WORDS = 4
 #: Least share, in hundredths, of common shingles among those of either document.
 PERCENT = 85
-BITS = 1_024
+#: Words of 64 bits in the smallest and largest bitmaps; there are two bits or more
+#: for a shingle up to the largest.
+LEAST_WORDS, MOST_WORDS = 8, 1_024
 #: Cells of the shingle counts; a task reports a cell that it finds so much more
 #: often than the average one.
 CELLS, COMMON_TIMES, COMMON_LEAST = 1 << 22, 4, 8
@@ -93,11 +95,15 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
     return level
 
 
-def _bitmaps(shingles: Shingles, rows: int) -> np.ndarray:
-    bits = np.zeros(rows * BITS // 64, np.uint64)
-    bit = mix(shingles.hash ^ _SECOND) % np.uint64(BITS)
-    np.bitwise_xor.at(bits, shingles.row * (BITS // 64) + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << bit % np.uint64(64))
-    return bits
+def _bitmaps(shingles: Shingles, size: np.ndarray) -> pa.Array:
+    """A bitmap for each text.  Half of a longer one, laid over the other half, is
+    the shorter bitmap of the same set."""
+    words = np.clip(2 ** np.ceil(np.log2(np.maximum(size, 1) / 32)), LEAST_WORDS, MOST_WORDS).astype(np.int64)
+    ends = np.cumsum(words)
+    bits = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
+    bit = mix(shingles.hash ^ _SECOND) % (words[shingles.row] * 64).astype(np.uint64)
+    np.bitwise_xor.at(bits, (ends - words)[shingles.row] + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << bit % np.uint64(64))
+    return _lists(bits, ends)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -117,8 +123,7 @@ def _sketch(level: np.ndarray):
                 keys = _lists(found.hash[first], np.cumsum(np.bincount(found.row[first], minlength=rows)))
                 digests = [np.concatenate([[0], np.cumsum(mix(found.hash ^ seed))]).astype(np.uint64) for seed in (np.uint64(1), _SECOND)]
                 one, two = (pa.array((sums[starts + size] - sums[starts]).view(np.int64)) for sums in digests)
-                bits = _lists(_bitmaps(found, rows), np.arange(1, rows + 1) * (BITS // 64))
-                columns = [piece.column("doc_id"), pa.array(size.astype(np.int64)), one, two, keys, bits]
+                columns = [piece.column("doc_id"), pa.array(size.astype(np.int64)), one, two, keys, _bitmaps(found, size)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "size", "one", "two", "keys", "bits"])
 
     return sketch
@@ -134,7 +139,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_overlap(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
     """Bits that differ are shingles of one side only: at most half of the other
     shingles are common."""
-    return (100 + PERCENT) * differing_bits(bits_a, bits_b) <= (100 - PERCENT) * (size_a + size_b)
+    differing = np.maximum(differing_bits(bits_a, bits_b), np.abs(size_a - size_b))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
 
 
 def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
