@@ -40,11 +40,6 @@ _PAIRS = "a BIGINT, b BIGINT"
 _MEMBER = ["id", "class", "size", "bits"]
 
 
-def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bits differ in each row."""
-    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-
-
 def _lengths(column: pa.Array) -> np.ndarray:
     return column.value_lengths().to_numpy()
 

@@ -1,220 +1,171 @@
-"""Near-duplicate classes of documents by MinHash, banding and checking.
-
-Exact copies are found by digest and take part once.  Every other text becomes
-a set of distinct shingles (five words in a row), and the set a signature: each
-shingle arrives at random slots as a Poisson process, at the same rate however
-often the text repeats it, and a slot keeps the first to arrive.  Two texts agree in a slot with
-the Jaccard similarity of their sets as probability, which is also what links are
-checked by.  A shingle stops arriving
-once it is later than the latest slot of its text, which is early for long
-texts.
-
-Texts that agree in a whole band of slots meet in a bucket.  A bucket never
-emits all its pairs: each member is checked against the bucket's leader by exact
-shingle overlap, if a few bits of every slot agree often enough.  Links between
-texts make classes, whose smallest id stands for the class, and two texts of one
-class are not checked.  Leaders have met every member and leave; the others go
-on with more leaders each time, until one class is left in the bucket.  Members
-of small classes lead first, so a large class need never lead, and every pair of
-a bucket is either checked or in one class.  A pair that agrees in several bands
-is checked in the first of them.  So the pairs to check grow with the square of
-the number of texts in a bucket that are neither linked nor far apart.
+"""Near-duplicate classes of documents by ProbMinHash, banding and checking.
+
+Exact copies are found by digest and take part once.  Every other text becomes a set
+of distinct shingles, five words in a row, each weighted by the length of its text:
+a run of short words or numbers says less than one of long words.  A signature has
+one place for each slot.  Shingles arrive at random slots as Poisson processes, at a
+rate of their weight, and a slot keeps the first to arrive.  A shingle stops once it
+is later than the latest slot of its text, which is early for long texts.
+
+Two texts agree in a slot with their probability Jaccard similarity.  As a shingle
+weighs the same in every text, this is the weight of the common shingles over that of
+all shingles of either text, and links are checked by just that.
+
+Texts that agree in a whole band of slots form a group, whose pairs are compared by
+bitmaps and then exactly, as ``group_links`` says.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewise.llm.group_links import classes_of_groups
+from quotewise.llm.set_bitmaps import lists, may_overlap, parity_bitmaps
 from quotewise.llm.word_hashes import Words, hashed_words, mix, pieces
-from quotewise.operators.components import connected_components
 from quotewise.session import materialize
 
 SHINGLE_WORDS = 5
+#: A shingle weighs one for each such number of bytes that its words begin.
+WEIGHT_BYTES = 16
 #: A pair at a similarity of 0.8 shares a band with probability 0.99999.
 BANDS, BAND_SLOTS = 30, 5
 SLOTS = BANDS * BAND_SLOTS
-BIT_WORDS = -(-SLOTS // 64)
-#: A bucket with several classes left gets so many times as many leaders in the
-#: next round.
-MORE_LEADERS = 4
-#: Bits of each slot that are compared before shingles are.
-SLOT_BITS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+_SLOT_PLACES = mix(np.arange(1, BAND_SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every shingle, repeats included.  A text of fewer than
-    five words is one shingle; one without words has none."""
-    n, counts = len(words.hash), words.counts()
-    full = max(0, n - SHINGLE_WORDS + 1)
-    sums = np.zeros(full, np.uint64)
-    for k in range(SHINGLE_WORDS):
-        sums += words.hash[k : k + full] * _PLACES[k]
-    whole = words.row[:full] == words.row[SHINGLE_WORDS - 1 : SHINGLE_WORDS - 1 + full]
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
-    firsts = np.searchsorted(words.row, short)
-    of_short = np.zeros(len(short), np.uint64)
-    for k in range(SHINGLE_WORDS - 1):
-        here = counts[short] > k
-        of_short[here] += words.hash[firsts[here] + k] * _PLACES[k]
-    return mix(np.concatenate([sums[whole], of_short])), np.concatenate([words.row[:full][whole], short])
+class Shingles(NamedTuple):
+    """Distinct shingles of several texts, by row and then hash."""
 
+    hash: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
 
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles by row: row and hash of 40 bits."""
-    hashes, rows = shingles(words)
-    keys = np.unique(rows.astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24))
-    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1)
+    def total(self, rows: int) -> np.ndarray:
+        """Weight of each text."""
+        return np.bincount(self.row, self.weight, rows).astype(np.int64)
 
 
-def signatures(words: Words) -> np.ndarray:
+def weighted_shingles(words: Words) -> Shingles:
+    """A text of fewer than five words is one shingle; one without words has none."""
+    counts = words.counts()
+    starts = np.cumsum(counts) - counts
+    own = np.maximum(np.minimum(counts, 1), counts - SHINGLE_WORDS + 1)
+    row = np.repeat(np.arange(words.rows), own)
+    first = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)
+    end = np.minimum(first + SHINGLE_WORDS, (starts + counts)[row])
+    hashes, padded = np.zeros(len(row), np.uint64), np.concatenate([words.hash, np.zeros(SHINGLE_WORDS, np.uint64)])
+    for k in range(SHINGLE_WORDS):
+        hashes += np.where(first + k < end, padded[first + k] * _PLACES[k], np.uint64(0))
+    done = np.concatenate([[0], np.cumsum(words.length)])
+    weight = -(-(done[end] - done[first]) // WEIGHT_BYTES)
+    hashes = mix(hashes)
+    order = np.lexsort((hashes, row))
+    hashes, row, weight = hashes[order], row[order], weight[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    return Shingles(hashes[new], row[new], weight[new])
+
+
+def signatures(shingles: Shingles, texts: int) -> np.ndarray:
     """A row of SLOTS hashes per text; zeros for a text without words."""
-    rows, ids = _distinct(words)
-    first = np.full(words.rows * SLOTS, np.inf)
-    kept = np.zeros(words.rows * SLOTS, np.uint64)
+    first = np.full(texts * SLOTS, np.inf)
+    kept = np.zeros(texts * SLOTS, np.uint64)
+    ids, rows, rate = shingles.hash, shingles.row, shingles.weight
     state, time = mix(ids + _STEP), np.zeros(len(ids))
     while len(rows):
         state = state + _STEP
         draw = mix(state)
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / rate
         slot = rows * SLOTS + (mix(draw) % np.uint64(SLOTS)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
-        kept[slot[won]] = ids[won] + np.uint64(1)
+        kept[slot[won]] = ids[won]
         latest = first.reshape(-1, SLOTS).max(axis=1)
         going = time < latest[rows]
-        rows, ids, state, time = rows[going], ids[going], state[going], time[going]
+        rows, ids, rate, state, time = rows[going], ids[going], rate[going], state[going], time[going]
     return kept.reshape(-1, SLOTS)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = mix(np.arange(1, BAND_SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            words = hashed_words(piece.column("text"))
-            slots = mix(signatures(words))
-            keys = mix((slots.reshape(-1, BANDS, BAND_SLOTS) * places).sum(axis=2, dtype=np.uint64))
-            some = words.counts() > 0
-            ends = np.concatenate([[0], np.cumsum(np.where(some, BANDS, 0))]).astype(np.int32)
-            bands = pa.ListArray.from_arrays(ends, pa.array(keys[some].ravel().view(np.int64)))
-            columns = [piece.column("doc_id"), piece.column("digest"), bands, _slot_bits(slots)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bands", "bits"])
-
+def _parts(shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of as many elements as each shingle weighs."""
+    ends = np.cumsum(shingles.weight)
+    part = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - shingles.weight, shingles.weight)
+    return np.repeat(shingles.hash, shingles.weight) + part.astype(np.uint64) * _STEP, np.repeat(shingles.row, shingles.weight)
 
-def _slot_bits(slots: np.ndarray) -> pa.Array:
-    """The lowest bit of every slot, then the next one, in BIT_WORDS integers
-    each."""
-    planes = np.zeros((len(slots), SLOT_BITS, BIT_WORDS * 64), np.uint8)
-    for k in range(SLOT_BITS):
-        planes[:, k, :SLOTS] = slots >> np.uint64(k) & np.uint64(1)
-    packed = np.packbits(planes, axis=2).reshape(-1).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(slots) + 1, dtype=np.int32) * SLOT_BITS * BIT_WORDS, pa.array(packed))
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bands = np.arange(BANDS, dtype=np.uint64) * _STEP
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            rows = len(piece)
+            shingles = weighted_shingles(hashed_words(piece.column("text")))
+            size = shingles.total(rows)
+            slots = mix(signatures(shingles, rows)).reshape(-1, BANDS, BAND_SLOTS)
+            keys = mix((slots * _SLOT_PLACES).sum(axis=2, dtype=np.uint64) + bands)
+            bits = parity_bitmaps(*_parts(shingles), size)
+            columns = [piece.column("id"), piece.column("digest"), pa.array(size), lists(keys[size > 0].ravel(), np.cumsum(np.where(size > 0, BANDS, 0))), bits]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "size", "keys", "bits"])
 
-def _may_be_similar(a: str, b: str, similarity: float) -> Column:
-    """Whether two texts' slots differ no more often than those of texts at the
-    given similarity, five standard deviations allowed."""
-    differing = (1 - similarity) * (1 - 0.5**SLOT_BITS)
-    most = SLOTS * differing + 5 * (SLOTS * differing * (1 - differing)) ** 0.5
-    words = (" | ".join(f"({a}[{k * BIT_WORDS + w}] ^ {b}[{k * BIT_WORDS + w}])" for k in range(SLOT_BITS)) for w in range(BIT_WORDS))
-    return F.expr(" + ".join(f"bit_count({word})" for word in words)) <= most
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            found = weighted_shingles(hashed_words(piece.column("text")))
+            ends = np.cumsum(np.bincount(found.row, minlength=len(piece)))
+            yield pa.RecordBatch.from_arrays([piece.column("id"), lists(found.hash, ends), lists(found.weight, ends)], ["id", "shingles", "weights"])
 
-def _first_common_band(a: str, b: str) -> Column:
-    return F.array_position(F.zip_with(a, b, lambda x, y: x == y), True) - 1
 
+def _similar(similarity: float):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for columns in zip(*(batch.column(name) for name in ("shingles_a", "weights_a", "shingles_b", "weights_b"))):
+                a, of_a, b, of_b = (column.values.to_numpy() for column in columns)
+                _, common, _ = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+                both = of_a[common].sum()
+                linked.append(both >= similarity * (of_a.sum() + of_b.sum() - both))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            rows, ids = _distinct(hashed_words(piece.column("text")))
-            ends = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
-            sets = pa.ListArray.from_arrays(ends, pa.array((ids >> np.uint64(8)).astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), sets], ["doc_id", "shingles"])
+    return check
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every document.
 
-    Documents of a class are linked, directly or through others, by texts that
-    share ``similarity`` or more of their distinct shingles, case aside.
-    ``class_id`` is the smallest doc_id of the class, the document itself when
-    it is alone.  Null texts and texts without words are alone.  ``doc_id``
-    is a unique integer.  An empty table gives an empty result.
+    Documents of a class are linked, directly or through others, by texts whose
+    common shingles have ``similarity`` or more of the weight of all their shingles,
+    case aside.  ``class_id`` is the smallest doc_id of the class, the document
+    itself when it is alone.  Null texts and texts without words are alone.
+    ``doc_id`` is an integer; rows that share one are one document.  An empty table
+    gives an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
-    sketched = materialize(
-        texts.select("doc_id", F.md5("text").alias("digest"), "text").mapInArrow(_bands, "doc_id BIGINT, digest STRING, bands ARRAY<BIGINT>, bits ARRAY<BIGINT>")
-    )
-    copies = sketched.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc_id").alias("id"))
-    one_each = sketched.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    members = materialize(_in_company(one_each.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))))
-
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id BIGINT, shingles ARRAY<INT>"))
-    bits = materialize(sketched.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "bits", "bands"))
-    leaders = 1
-    classes = documents.sparkSession.createDataFrame([], "node BIGINT, component BIGINT")
-    while not members.isEmpty():
-        placed = _with_class(members, classes)
-        first = materialize(_leaders(placed, leaders))
-        leading = first.join(bits, "id").select("band", "key", *[F.col(name).alias(f"led_{name}") for name in ("id", "class", "bits", "bands")])
-        led = placed.join(bits, "id").join(leading, ["band", "key"]).where("class != led_class")
-        near = led.where(_may_be_similar("bits", "led_bits", similarity)).where(_first_common_band("bands", "led_bands") == F.col("band"))
-        unlinked = near.select(F.greatest("id", "led_id").alias("id"), F.least("id", "led_id").alias("leader")).distinct()
-        links = materialize(_similar(unlinked, sets, similarity))
-        if not links.isEmpty():
-            classes = materialize(connected_components(classes.union(links)))
-        members = _of_several_classes(members.join(first, ["band", "key", "id"], "left_anti"), classes)
-        members = materialize(members)
-        leaders *= MORE_LEADERS
-    texts = copies.join(classes.select(F.col("node").alias("id"), F.col("component").alias("class_id")), "id", "left")
-    return sketched.join(texts, "digest", "left").select("doc_id", F.coalesce("class_id", "id", "doc_id").alias("class_id"))
-
-
-def _in_company(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one."""
-    shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return members.join(shared, ["band", "key"])
-
-
-def _leaders(placed: DataFrame, count: int) -> DataFrame:
-    """``band, key, id, class`` of ``count`` members of each bucket, those of
-    the bucket's smallest classes first."""
-    sizes = placed.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"))
-    place = F.row_number().over(Window.partitionBy("band", "key").orderBy("n", "id"))
-    return placed.join(sizes, ["band", "key", "class"]).withColumn("place", place).where(F.col("place") <= count).select("band", "key", "id", "class")
-
-
-def _of_several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that hold texts of more than one class."""
-    mixed = _with_class(members, classes).groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    return members.join(mixed.where("low < high").select("band", "key"), ["band", "key"])
-
-
-def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``class``, the text itself where it has no link."""
-    named = classes.select(F.col("node").alias("id"), F.col("component").alias("_class"))
-    return members.join(named, "id", "left").withColumn("class", F.coalesce("_class", "id")).drop("_class")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    common = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("a")), "id")
-        .join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("b")), "leader")
-        .where(F.least(F.size("a"), F.size("b")) >= similarity * F.greatest(F.size("a"), F.size("b")))
-        .where(common >= similarity * (F.size("a") + F.size("b") - common))
-        .select("id", "leader")
-    )
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.lower("text").alias("text"))
+    schema = "id BIGINT, digest STRING, size BIGINT, keys ARRAY<BIGINT>, bits ARRAY<BIGINT>"
+    sketched = materialize(texts.select("id", F.md5("text").alias("digest"), "text").mapInArrow(_sketch, schema))
+    copies = sketched.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    one_each = materialize(sketched.join(copies.select(F.col("first").alias("id")), "id", "left_semi").drop("digest"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id BIGINT, shingles ARRAY<BIGINT>, weights ARRAY<BIGINT>"))
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}"), F.col("weights").alias(f"weights_{end}")), end)
+        return pairs.mapInArrow(_similar(similarity), "a BIGINT, b BIGINT")
+
+    members = one_each.select(F.explode("keys").alias("key"), "id")
+    classes = classes_of_groups(members, one_each.select("id", "size", "bits"), may_overlap(similarity), linked, 1 / similarity)
+    named = copies.join(classes.select(F.col("node").alias("first"), F.col("component").alias("class_id")), "first", "left")
+    return sketched.join(named, "digest", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "first", "id").alias("class_id"))
 
 
 def first_of_each_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

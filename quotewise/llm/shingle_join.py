@@ -24,22 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.group_links import classes_of_groups, differing_bits
+from quotewise.llm.group_links import classes_of_groups
+from quotewise.llm.set_bitmaps import lists, may_overlap, parity_bitmaps
 from quotewise.llm.word_hashes import hashed_words, mix, pieces
 from quotewise.session import materialize
 
 SHINGLE_WORDS = 4
 #: Least share, in hundredths, of common shingles among those of either document.
 PERCENT = 85
-#: Words of 64 bits in the smallest and largest bitmaps; there are two bits or more
-#: for a shingle up to the largest.
-LEAST_WORDS, MOST_WORDS = 8, 1_024
 #: Cells of the shingle counts; a task reports a cell that it finds so much more
 #: often than the average one.
 CELLS, COMMON_TIMES, COMMON_LEAST = 1 << 22, 4, 8
 
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
-_SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Shingles(NamedTuple):
@@ -95,21 +92,6 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
     return level
 
 
-def _bitmaps(shingles: Shingles, size: np.ndarray) -> pa.Array:
-    """A bitmap for each text.  Half of a longer one, laid over the other half, is
-    the shorter bitmap of the same set."""
-    words = np.clip(2 ** np.ceil(np.log2(np.maximum(size, 1) / 32)), LEAST_WORDS, MOST_WORDS).astype(np.int64)
-    ends = np.cumsum(words)
-    bits = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
-    bit = mix(shingles.hash ^ _SECOND) % (words[shingles.row] * 64).astype(np.uint64)
-    np.bitwise_xor.at(bits, (ends - words)[shingles.row] + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << bit % np.uint64(64))
-    return _lists(bits, ends)
-
-
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values.view(np.int64)))
-
-
 def _sketch(level: np.ndarray):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,10 +102,10 @@ def _sketch(level: np.ndarray):
                 # Similar sets share more than the shingles after the first ones.
                 needed = -(-size * PERCENT // 100)
                 first = np.arange(len(found.row)) - starts[found.row] <= (size - needed)[found.row]
-                keys = _lists(found.hash[first], np.cumsum(np.bincount(found.row[first], minlength=rows)))
-                digests = [np.concatenate([[0], np.cumsum(mix(found.hash ^ seed))]).astype(np.uint64) for seed in (np.uint64(1), _SECOND)]
+                keys = lists(found.hash[first], np.cumsum(np.bincount(found.row[first], minlength=rows)))
+                digests = [np.concatenate([[0], np.cumsum(mix(found.hash ^ seed))]).astype(np.uint64) for seed in (np.uint64(1), np.uint64(2))]
                 one, two = (pa.array((sums[starts + size] - sums[starts]).view(np.int64)) for sums in digests)
-                columns = [piece.column("doc_id"), pa.array(size.astype(np.int64)), one, two, keys, _bitmaps(found, size)]
+                columns = [piece.column("doc_id"), pa.array(size.astype(np.int64)), one, two, keys, parity_bitmaps(found.hash, found.row, size)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "size", "one", "two", "keys", "bits"])
 
     return sketch
@@ -133,14 +115,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             found = distinct_shingles(piece.column("text"))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(found.hash, np.cumsum(np.bincount(found.row, minlength=len(piece))))], ["id", "shingles"])
-
-
-def _may_overlap(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
-    """Bits that differ are shingles of one side only: at most half of the other
-    shingles are common."""
-    differing = np.maximum(differing_bits(bits_a, bits_b), np.abs(size_a - size_b))
-    return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), lists(found.hash, np.cumsum(np.bincount(found.row, minlength=len(piece))))], ["id", "shingles"])
 
 
 def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +153,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         return pairs.mapInArrow(_intersect, "a BIGINT, b BIGINT")
 
     members = one_each.select(F.explode("keys").alias("key"), "id")
-    classes = classes_of_groups(members, one_each.select("id", "size", "bits"), _may_overlap, linked, 100 / PERCENT)
+    classes = classes_of_groups(members, one_each.select("id", "size", "bits"), may_overlap(PERCENT / 100), linked, 100 / PERCENT)
     of_first = classes.select(F.col("node").alias("first"), F.col("component").alias("component"))
     named = equal.join(of_first, "first", "left").select("size", "one", "two", F.coalesce("component", "first").alias("component"))
     return sketched.join(named, ["size", "one", "two"], "left").select(

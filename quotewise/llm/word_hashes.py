@@ -42,11 +42,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words of ``rows`` texts, in order."""
+    """Words of ``rows`` texts, in order, with their length in bytes."""
 
     hash: np.ndarray
     row: np.ndarray
     rows: int
+    length: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.row, minlength=self.rows)
@@ -64,14 +65,13 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def hashed_words(texts: pa.Array, breaks: np.ndarray = WHITE, first_bytes: int | None = None) -> Words:
-    """Words are runs of bytes outside ``breaks``; null: none.  Of longer words
-    only the first ``first_bytes`` count."""
+def hashed_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> Words:
+    """Words are runs of bytes outside ``breaks``; null: none."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     if last == first:
-        return Words(np.empty(0, np.uint64), np.empty(0, np.int64), len(texts))
+        return Words(np.empty(0, np.uint64), np.empty(0, np.int64), len(texts), np.empty(0, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
     offsets = offsets - first
 
@@ -82,8 +82,6 @@ def hashed_words(texts: pa.Array, breaks: np.ndarray = WHITE, first_bytes: int |
     starts = np.flatnonzero(inside & ~np.concatenate([[False], joined]))
     ends = np.flatnonzero(inside & ~np.concatenate([joined, [False]])) + 1
 
-    if first_bytes:
-        ends = np.minimum(ends, starts + first_bytes)
     # Sums of byte * base^position; dividing by base^start makes a word's sum
     # independent of where it stands.
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -95,4 +93,4 @@ def hashed_words(texts: pa.Array, breaks: np.ndarray = WHITE, first_bytes: int |
     np.cumsum(sums, out=sums)
     far = np.array([pow(_INVERSE, _BLOCK * k, 1 << 64) for k in range(len(data) // _BLOCK + 1)], np.uint64)
     hashes = (sums[ends] - sums[starts]) * _DOWN[starts % _BLOCK] * far[starts // _BLOCK]
-    return Words(mix(hashes), np.searchsorted(offsets, starts, "right") - 1, len(texts))
+    return Words(mix(hashes), np.searchsorted(offsets, starts, "right") - 1, len(texts), ends - starts)
