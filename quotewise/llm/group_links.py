@@ -66,6 +66,8 @@ def classes_of_groups(members: DataFrame, sketches: DataFrame, may_link: MayLink
     Texts whose sizes differ by more than the factor ``band_ratio`` are never
     linked.
     """
+    # Most keys are held once, so both readers share one shuffle of plain rows.
+    members = members.select("key", "id").repartition("key")
     company = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     crowded = materialize(members.join(company, "key"))
     groups = crowded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("all"))
