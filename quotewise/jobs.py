@@ -18,7 +18,11 @@ from quotewise.plans import trade_reports as R
 from quotewise.ml.segments import customer_segments
 from quotewise.ml.success_model import train_and_score
 from quotewise.plans.enrich import CustomMetric, enrich
+from quotewise.plans.request_prices import last_trades, price_context
 from quotewise.plans.synthetic import synthetic_trades
+from quotewise.plans.trade_history import merge_drop_lines, merge_reports
+from quotewise.plans.trade_history import read_history as read_merged_history
+from quotewise.plans.trade_versions import latest_versions
 from quotewise.sinks.trade_reports import export_reports, numbered_reports
 from quotewise.plans.periods import period_totals
 from quotewise.operators.rollup import trade_daily_rollup_view
@@ -30,6 +34,7 @@ from quotewise.plans.trade_feed import load_trade_drops, make_stream_loader, rea
 from quotewise.session import materialize, new_work_dir
 from quotewise.sinks.metadata import json_lines_publisher, metadata_json
 from quotewise.sources.requests import REQUEST_COLUMNS
+from quotewise.streaming.intake import make_intake, read_lines
 from quotewise.streaming.rfq import HOURLY_COUNTS_SCHEMA, REJECT_COUNTS_SCHEMA, RfqTables, make_batch_handler
 from quotewise.streaming.sources import run_until_caught_up, table_stream
 from quotewise.streaming.tables import append_new_rows, read_rows
@@ -260,6 +265,11 @@ def trade_price_band_check_job(spark: SparkSession, tables_dir: str) -> DataFram
     return C.trade_price_band_check(_trades(spark, tables_dir), valid_instruments(T.instruments(spark, tables_dir)))
 
 
+def trade_report_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every trade report."""
+    return latest_versions(_trades(spark, tables_dir))
+
+
 def trade_repeat_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated trade report ids: copies, resends, versions."""
     return C.trade_repeat_report(_trades(spark, tables_dir))
@@ -336,6 +346,16 @@ def rfq_price_vs_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.rfq_price_vs_vwap(_requests(spark, tables_dir), _history(spark, tables_dir))
 
 
+def rfq_last_trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and time of the last trade before each request arrived."""
+    return last_trades(_requests(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def rfq_price_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, lowest and highest price of each request's security over three periods."""
+    return price_context(materialize(_requests(spark, tables_dir)), _trades(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ loads, sinks, history, streams
 
 
@@ -346,6 +366,22 @@ def trades_json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded_trades(spark, table_dir)
 
 
+def trade_history_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade reports and newly dropped ones as one history, each report once."""
+    table_dir = new_work_dir(spark, "trade_history")
+    merge_reports(T.trade_reports(spark, tables_dir), table_dir, "trade_reports")
+    merge_drop_lines(T.trade_report_lines(spark, tables_dir), table_dir)
+    return read_merged_history(spark, table_dir)
+
+
+def rfq_text_stream_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bare request texts taken in from a stream, with lasting ids and times."""
+    table_dir = new_work_dir(spark, "rfq_text_intake")
+    texts = table_stream(spark, T.table_path(tables_dir, "rfq_lines")).select("line")
+    run_until_caught_up(texts, make_intake(table_dir), f"{table_dir}/checkpoint")
+    return read_lines(spark, table_dir)
+
+
 def trade_feed_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop file: lines, blank, loaded, quarantined, missing customer or date."""
     return trade_feed_file_audit(T.trade_report_lines(spark, tables_dir))

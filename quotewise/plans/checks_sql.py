@@ -102,3 +102,13 @@ SELECT line_id, security_id,
 FROM r
 WHERE security_id IS NULL OR NOT EXISTS (SELECT 1 FROM ({KEPT_INSTRUMENTS_SQL}) k WHERE k.isin = r.security_id)
 """
+
+TRADE_REPORT_VERSIONS_SQL = """
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_report_id ORDER BY transact_time DESC NULLS LAST, previously_reported DESC NULLS LAST,
+    trader_id DESC NULLS LAST, entity_id DESC NULLS LAST, msg_type DESC NULLS LAST, security_id DESC NULLS LAST, security_id_source DESC NULLS LAST,
+    last_qty DESC NULLS LAST, last_px DESC NULLS LAST, trade_date DESC NULLS LAST, no_sides DESC NULLS LAST, side DESC NULLS LAST,
+    order_id DESC NULLS LAST, currency DESC NULLS LAST, customer_id DESC NULLS LAST) AS place
+  FROM trade_reports
+) WHERE place = 1
+"""

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, FractionalType
 
 from quotewise.functions.periods import PERIODS, PREVIOUS_MONTH, PREVIOUS_WEEK, PREVIOUS_YEAR, TODAY, Bound
 from quotewise.operators.metrics import (
@@ -39,6 +40,7 @@ from quotewise.operators.metrics import (
     security_table,
     success_rate_table,
 )
+from quotewise.operators.range_statistics import RangeStatistic, Statistic, range_statistics, total
 from quotewise.operators.range_sums import RangeSum, range_sums
 from quotewise.session import materialize
 
@@ -63,12 +65,14 @@ class CustomMetric:
     name      output column (must not clash with an existing column)
     keys      request/trade columns that must be equal
     period    a period name from ``PERIODS`` or a (first day, last day) pair
-    value     per-trade value to sum (``F.lit(1)`` counts trades); additive
-              statistics work over any period
-    aggregate any aggregate ``Column`` over the trades (a median, a max);
-              only calendar-aligned periods (today, previous week, month,
-              year) are supported, because each trade then belongs to one
-              period and no trade is copied per request day
+    value     per-trade value to sum (``F.lit(1)`` counts trades)
+    statistic a function of the distinct values in rising order and of how
+              often each occurs (``range_statistics`` has some, such as
+              ``median``), in place of the sum of ``value``
+    aggregate any aggregate ``Column`` over the trades.  In calendar-aligned
+              periods (today, previous week, month, year) each trade belongs
+              to one period.  In the others it is copied for every requested
+              day whose period holds it, so a ``statistic`` costs less there
     table     'trades', 'successful' or a DataFrame with the trade columns
     default   value for requests with no matching trade
     """
@@ -78,6 +82,7 @@ class CustomMetric:
     period: str | tuple[Bound, Bound]
     value: Column | None = None
     aggregate: Column | None = None
+    statistic: Statistic | None = None
     table: str | DataFrame = "trades"
     default: object = None
 
@@ -97,21 +102,28 @@ def _metric_table(requests: DataFrame, history: TradeHistory, m: CustomMetric) -
     if (m.value is None) == (m.aggregate is None):
         raise ValueError("give exactly one of value and aggregate")
     if m.value is not None:
+        valued = facts.withColumn("_cm_v", m.value)
+        fraction = isinstance(valued.schema["_cm_v"].dataType, FractionalType) and not isinstance(valued.schema["_cm_v"].dataType, DecimalType)
+        if m.statistic or fraction:
+            return range_statistics(valued, requests, keys, "_cm_v", [RangeStatistic(m.name, m.statistic or total, m.period)])
         daily = facts.where(F.col("trade_date").isNotNull()).groupBy(*keys, "trade_date").agg(F.sum(m.value).alias("_cm_v"))
         return range_sums(daily, requests, keys, [RangeSum(m.name, "_cm_v", m.period)])
-    if not isinstance(m.period, str) or m.period not in _CALENDAR_UNIT:
-        raise ValueError("a general aggregate needs a calendar-aligned period: " + ", ".join(_CALENDAR_UNIT))
-    unit = _CALENDAR_UNIT[m.period]
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
+    pts = requests.where(not_null & F.col("as_of").isNotNull()).select(*keys, "as_of").distinct()
+    if not isinstance(m.period, str) or m.period not in _CALENDAR_UNIT:
+        first, last = PERIODS[m.period] if isinstance(m.period, str) else m.period
+        ranges = pts.select(*keys, "as_of", first(F.col("as_of")).alias("_cm_first"), last(F.col("as_of")).alias("_cm_last"))
+        held = facts.join(ranges, keys).where(F.col("trade_date").between(F.col("_cm_first"), F.col("_cm_last")))
+        return held.groupBy(*keys, "as_of").agg(m.aggregate.alias(m.name))
+    unit = _CALENDAR_UNIT[m.period]
     buckets = (
         facts.where(not_null & F.col("trade_date").isNotNull())
         .groupBy(*keys, _unit_start(unit, F.col("trade_date")).alias("_cm_start"))
         .agg(m.aggregate.alias(m.name))
     )
     start_fn = PERIODS[m.period][0]
-    pts = requests.where(not_null & F.col("as_of").isNotNull()).select(*keys, "as_of").distinct()
     pts = pts.withColumn("_cm_start", start_fn(F.col("as_of")))
     return pts.join(buckets, keys + ["_cm_start"], "inner").select(*keys, "as_of", m.name)
 

@@ -7,7 +7,7 @@ own decision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A reference price is kept when it begins with a digit, and read as a
@@ -16,6 +16,15 @@ _STARTS_WITH_DIGIT = r"^[0-9]"
 _PLAIN_DECIMAL = r"^[0-9]+([.][0-9]*)?$"
 
 
+def read_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A static list from its CSV files, which start with a header line.
+
+    All fields are text, with their spaces.  Quoted fields may hold commas, line
+    breaks and doubled quotes.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
+
+
 def counterparty_pairs(counterparties: DataFrame) -> DataFrame:
     """(trader_id, entity_id) for every listed counterparty row."""
     return counterparties.select(

@@ -45,28 +45,3 @@ def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
-
-
-def with_arrival(handler, ordering_partitions: int | None = None):
-    """Adapt a handler of (line_id, received_at, line) batches to a plain
-    text stream (a ``value`` column, as from a socket or text files).
-
-    The arrival time is the micro-batch's processing time and the line id is
-    the batch id times 10^12 plus the line's number within the batch, so a
-    re-run of the same batch gives the same ids.
-    """
-    from pyspark.sql import functions as F
-
-    from quotewise.operators.numbering import number_within_groups
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        base = df.select(F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
-        numbered = number_within_groups(base, [], [F.col("_pos")], name="_n", partitions=ordering_partitions)
-        lines = numbered.select(
-            (F.lit(batch_id).cast("bigint") * F.lit(10**12) + F.col("_n")).alias("line_id"),
-            F.current_timestamp().alias("received_at"),
-            "line",
-        )
-        handler(lines, batch_id)
-
-    return handle

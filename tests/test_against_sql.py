@@ -9,6 +9,7 @@ from quotewise import jobs
 from quotewise.plans import checks_sql as C
 from quotewise.plans import enrich_sql as E
 from quotewise.plans import history_sql as H
+from quotewise.plans import request_prices_sql as X
 from quotewise.plans import request_reports_sql as Q
 from quotewise.plans import trade_reports_sql as R
 from quotewise.sources import requests_sql as P
@@ -75,6 +76,9 @@ CASES = {
     "rfq_top_securities_month": (jobs.rfq_top_securities_month_job, Q.RFQ_TOP_SECURITIES_MONTH_SQL),
     "rfq_illiquid_share": (jobs.rfq_illiquid_share_job, Q.RFQ_ILLIQUID_SHARE_SQL),
     "rfq_price_vs_vwap": (jobs.rfq_price_vs_vwap_job, Q.RFQ_PRICE_VS_VWAP_SQL),
+    "rfq_last_trade": (jobs.rfq_last_trade_job, X.LAST_TRADE_SQL),
+    "rfq_price_context": (jobs.rfq_price_context_job, X.PRICE_CONTEXT_SQL),
+    "trade_report_dedup": (jobs.trade_report_dedup_job, C.TRADE_REPORT_VERSIONS_SQL),
     "trades_json_scan": (jobs.trades_json_scan_job, L.TRADES_JSON_SCAN_SQL),
     "trade_feed_file_audit": (jobs.trade_feed_file_audit_job, L.TRADE_FEED_FILE_AUDIT_SQL),
     "trade_feed_stream_load": (jobs.trade_feed_stream_load_job, L.TRADES_JSON_SCAN_SQL),

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import random
+import statistics
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from quotewise import jobs
 from quotewise.ml.success_model import held_out_auc, train_and_score
-from quotewise.plans.enrich import CustomMetric, enrich
+from quotewise.functions.periods import PERIODS, period_bounds
+from quotewise.operators.range_statistics import median
+from quotewise.plans.enrich import CustomMetric, _metric_table, enrich
 from quotewise.plans.enrich_sql import _PERIOD_COLUMNS
 from quotewise.session import new_work_dir
 from quotewise.sources import tables as T
@@ -32,14 +40,40 @@ def test_custom_metrics_match_sql(spark):
     assert got == want
 
 
-def test_custom_metric_rejects_clash_and_trailing_general_aggregate(spark):
+def test_custom_metric_rejects_a_clash(spark):
     tables = data_dir("sf0.001")
     req = jobs.rfq_parse_job(spark, tables)
     trades, ok = T.trade_reports(spark, tables), T.successful_trade_reports(spark, tables)
     with pytest.raises(ValueError):
         enrich(req, trades, ok, custom=[CustomMetric("vwap_week", ["security_id"], "today", value=F.lit(1))])
-    with pytest.raises(ValueError):
-        enrich(req, trades, ok, custom=[CustomMetric("m", ["security_id"], "trailing_year", aggregate=F.max("last_qty"))])
+
+
+def test_any_statistic_works_over_all_periods(spark):
+    """Medians by function and by aggregate, and sums of doubles, against plain
+    Python over the range of each request."""
+    day = dt.date(2024, 3, 1)
+    draw = random.Random(4)
+    trades = [(draw.choice(["A", "B", None]), day - dt.timedelta(draw.randint(-20, 800)), draw.choice([0.01, 2.5, 7.25, -3.0, None])) for _ in range(900)]
+    trades += [("A", day - dt.timedelta(300), 1e14), ("B", day - dt.timedelta(300), float("nan"))]
+    facts = spark.createDataFrame(trades, "security_id STRING, trade_date DATE, last_px DOUBLE")
+    points = [(s, day - dt.timedelta(k)) for s in ("A", "B", "C", None) for k in (0, 1, 59, 60, 400)]
+    requests = spark.createDataFrame(points, "security_id STRING, as_of DATE")
+    bounds = {p: {r.as_of: (r.a, r.b) for r in requests.select("as_of", *[c.alias(n) for c, n in zip(period_bounds(p, F.col("as_of")), "ab")]).distinct().collect()} for p in PERIODS}
+    for period in PERIODS:
+        by_function, by_aggregate, summed = (
+            {(r.security_id, r.as_of): r.m for r in _metric_table(requests, SimpleNamespace(trades=facts, successful=facts), metric).collect()}
+            for metric in (
+                CustomMetric("m", ["security_id"], period, value=F.col("last_px"), statistic=median),
+                CustomMetric("m", ["security_id"], period, aggregate=F.median(F.nanvl("last_px", F.lit(None)))),
+                CustomMetric("m", ["security_id"], period, value=F.col("last_px")),
+            )
+        )
+        for security, as_of in points:
+            first, last = bounds[period][as_of]
+            held = [p for s, d, p in trades if security and s == security and first <= d <= last and p is not None and p == p]
+            key = (security, as_of)
+            assert by_function.get(key) == by_aggregate.get(key) == (statistics.median(held) if held else None)
+            assert summed.get(key) == (math.fsum(held) if held else None)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

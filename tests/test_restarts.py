@@ -95,14 +95,14 @@ def test_rollup_refresh_touches_changed_dates_only(spark):
 
 def test_text_stream_source(spark):
     from quotewise.sources.requests import parse_requests as parse
-    from quotewise.streaming.sources import with_arrival
+    from quotewise.streaming.intake import make_intake
 
     lines = T.rfq_lines(spark, data_dir("sf0.001"))
     work = tempfile.mkdtemp(prefix="rfq-text-")
     lines.select(F.col("line").alias("value")).where("value IS NOT NULL").coalesce(2).write.text(f"{work}/in")
     tables = RfqTables(os.path.join(work, "tables"))
     stream = spark.readStream.text(f"{work}/in")
-    run_until_caught_up(stream, with_arrival(make_batch_handler(tables)), os.path.join(work, "checkpoint"))
+    run_until_caught_up(stream, make_intake(os.path.join(work, "lines"), make_batch_handler(tables)), os.path.join(work, "checkpoint"))
     stored = read_rows(spark, tables.requests, REQUEST_COLUMNS)
     # one request per accepted line; the text source has no line ids, so repeats are separate lines
     expected = lines.where("line IS NOT NULL").join(parse(lines).select("line_id"), "line_id").count()
