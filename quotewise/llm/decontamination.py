@@ -63,8 +63,9 @@ def benchmark_passages(benchmark: DataFrame) -> Passages:
         words = hashed_words(pa.array([text])).hash
         answer = hashed_words(pa.array([re.split(r"(?<=[.!?])\s+|\n", text.strip())[-1]])).hash
         for at in range(0, len(words), longest):
-            part = words[at : at + longest]
-            if (item, part.tobytes()) not in seen and (len(part) >= STEP or at == 0):
+            # The last passage reaches back if few words are left for it.
+            part = words[at : at + longest] if at == 0 or len(words) - at >= STEP else words[-longest:]
+            if (item, part.tobytes()) not in seen:
                 seen.add((item, part.tobytes()))
                 out.items.append(item)
                 out.words.append(part)

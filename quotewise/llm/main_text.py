@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,7 +36,7 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements whose content is never text, and those that never hold an article.
-SILENT = "script style noscript template svg math canvas iframe object select textarea title head audio video".split()
+SILENT = "script style noscript template svg math canvas iframe object select textarea title audio video".split()
 APART = "nav footer aside form button dialog menu header".split()
 #: Words in class, id or role that mark an element as not part of the article.
 APART_NAMES = """
@@ -60,7 +61,7 @@ MANY_LINKS = 0.35
 MOST_LINKS = 0.8
 
 _TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?!(?:svg|math)\b[^>]*/>)({'|'.join(SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
@@ -130,6 +131,7 @@ def _reject_named(found: list[Block], sections: list[int]) -> None:
 def blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order, white space made single spaces."""
     stack: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, apart, section, named
+    open_tags: Counter[str] = Counter()
     sections, links = 0, 0
     around = [0]  # the section around each element with a telling name
     found = [Block(0, False)]
@@ -151,12 +153,14 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             found[-1].parts.append(" ")
         elif match[2]:
-            if any(t == tag for t, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while open_tags[tag]:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
         elif not match[4].endswith("/"):
             while stack and tag in CLOSED_BY_NEXT.get(stack[-1][0], ()):
-                stack.pop()
+                open_tags[stack.pop()[0]] -= 1
             above = stack[-1] if stack else ("", False, 0, ())
             inner = above[2]
             if tag in SECTIONS:
@@ -166,6 +170,7 @@ def blocks(page: str) -> list[Block]:
             if _named_apart(tag, match[4]):
                 named = (*named, len(around))
                 around.append(above[2])
+            open_tags[tag] += 1
             stack.append((tag, above[1] or _apart(tag, match[4], inner > 0), inner, named))
         if tag in BLOCKS or stack and (stack[-1][1], stack[-1][3]) != (found[-1].apart, found[-1].named):
             cut()

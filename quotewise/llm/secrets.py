@@ -88,6 +88,8 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
             F.char_length("part.match").alias("length"),
             F.char_length("part.secret").alias("secret"),
         )
+        # Rows that repeat bring the same text more than once.
+        .dropDuplicates(["blob", "version", "at"])
     )
     so_far = Window.partitionBy("blob", "version").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.coalesce(F.col("length"), F.lit(0))).over(so_far)

@@ -38,7 +38,9 @@ def interleaved_shards(documents: DataFrame, shards: int = 24, seed: int = 17) -
     )
     count = rows.count()
     ranked = running_total(rows, ["source"], "place", ["doc_id"], F.lit(1), "rank", count)
-    spread = materialize(ranked.withColumn("fraction", (F.col("rank") - 0.5) / F.col("rank_all")).drop("rank", "rank_all"))
+    # Each source starts at a place of its own, so that many small ones spread.
+    fraction = (F.col("rank") - seeded_place(seed, "source")) / F.col("rank_all")
+    spread = materialize(ranked.withColumn("fraction", fraction).drop("rank", "rank_all"))
     ordered = running_total(spread, [], "fraction", ["source", "doc_id"], F.lit(1), "position", count)
     place = (F.col("position") - 1).cast("bigint")
     shard = F.expr(f"(position - 1) * {shards} div position_all").cast("int")
