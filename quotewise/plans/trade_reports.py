@@ -36,13 +36,13 @@ def security_daily_stats(trades: DataFrame) -> DataFrame:
         .groupBy("security_id", "trade_date")
         .agg(
             F.count(F.lit(1)).alias("trades"),
-            F.sum(qty).cast("bigint").alias("volume"),
+            F.try_sum(qty).alias("volume"),
             F.sum(notional(qty, px)).alias("_notional"),
-            F.sum(F.when(priced, qty)).alias("_priced_qty"),
+            F.try_sum(F.when(priced, qty)).alias("_priced_qty"),
             F.min(px).alias("min_px"),
             F.max(px).alias("max_px"),
-            F.sum(F.when(side == 1, qty)).cast("bigint").alias("buy_volume"),
-            F.sum(F.when(side == 2, qty)).cast("bigint").alias("sell_volume"),
+            F.try_sum(F.when(side == 1, qty)).alias("buy_volume"),
+            F.try_sum(F.when(side == 2, qty)).alias("sell_volume"),
             F.countDistinct("customer_id").alias("customers"),
         )
         .select(
@@ -59,7 +59,7 @@ def security_weekly_vwap(trades: DataFrame) -> DataFrame:
     return (
         trades.where(_nn("security_id", "trade_date", "last_qty", "last_px"))
         .groupBy("security_id", week_start(F.col("trade_date")).alias("week_start"))
-        .agg(F.sum(qty).cast("bigint").alias("volume"), F.sum(notional(qty, px)).alias("_notional"))
+        .agg(F.try_sum(qty).alias("volume"), F.sum(notional(qty, px)).alias("_notional"))
         .select("security_id", "week_start", "volume", _vwap(F.col("_notional"), F.col("volume")).alias("vwap"))
     )
 
@@ -92,8 +92,8 @@ def customer_monthly_bias(successful: DataFrame) -> DataFrame:
         successful.where(_nn("customer_id", "security_id", "trade_date", "last_qty"))
         .groupBy("customer_id", "security_id", "trader_id", month_start(F.col("trade_date")).alias("month_start"))
         .agg(
-            F.sum(F.when(side == 1, qty)).cast("bigint").alias("buy_volume"),
-            F.sum(F.when(side == 2, qty)).cast("bigint").alias("sell_volume"),
+            F.try_sum(F.when(side == 1, qty)).alias("buy_volume"),
+            F.try_sum(F.when(side == 2, qty)).alias("sell_volume"),
             F.count(F.when(side == 1, F.lit(1))).alias("_buy_rows"),
             F.count(F.when(side == 2, F.lit(1))).alias("_sell_rows"),
         )
@@ -118,9 +118,9 @@ def entity_ytd_positions(trades: DataFrame, as_of: str) -> DataFrame:
         .groupBy("entity_id", "security_id")
         .agg(
             F.count(F.lit(1)).alias("trades"),
-            F.sum(qty).cast("bigint").alias("volume"),
-            F.sum(F.when(side == 1, qty)).cast("bigint").alias("buy_volume"),
-            F.sum(F.when(side == 2, qty)).cast("bigint").alias("sell_volume"),
+            F.try_sum(qty).alias("volume"),
+            F.try_sum(F.when(side == 1, qty)).alias("buy_volume"),
+            F.try_sum(F.when(side == 2, qty)).alias("sell_volume"),
         )
     )
 
@@ -130,7 +130,7 @@ def top_customers_by_security_month(trades: DataFrame, top: int = 10) -> DataFra
     vol = (
         trades.where(_nn("security_id", "customer_id", "trade_date"))
         .groupBy("security_id", month_start(F.col("trade_date")).alias("month_start"), "customer_id")
-        .agg(F.sum("last_qty").cast("bigint").alias("volume"))
+        .agg(F.try_sum("last_qty").alias("volume"))
     )
     w = Window.partitionBy("security_id", "month_start").orderBy(F.col("volume").desc_nulls_last(), F.col("customer_id"))
     return (
@@ -218,7 +218,7 @@ def entity_monthly_volume_rollup(trades: DataFrame) -> DataFrame:
         .rollup("entity_id", "month_start", "security_id")
         .agg(
             F.count(F.lit(1)).alias("trades"),
-            F.sum("last_qty").cast("bigint").alias("volume"),
+            F.try_sum("last_qty").alias("volume"),
             F.grouping_id().alias("_gid"),
         )
     )
@@ -240,7 +240,7 @@ def security_activity_summary(trades: DataFrame, successful: DataFrame) -> DataF
             F.min("trade_date").alias("first_trade_date"),
             F.max("trade_date").alias("last_trade_date"),
             F.count(F.lit(1)).alias("trades"),
-            F.sum("last_qty").cast("bigint").alias("volume"),
+            F.try_sum("last_qty").alias("volume"),
             F.countDistinct("customer_id").alias("customers"),
         )
     )
@@ -259,7 +259,7 @@ def customer_activity_profile(trades: DataFrame, successful: DataFrame) -> DataF
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("trades"),
-            F.sum("last_qty").cast("bigint").alias("volume"),
+            F.try_sum("last_qty").alias("volume"),
             F.countDistinct("security_id").alias("securities"),
             F.countDistinct("trader_id").alias("traders"),
             F.min("trade_date").alias("first_trade_date"),
@@ -282,7 +282,7 @@ def trader_activity_report(trades: DataFrame, counterparties: DataFrame) -> Data
     )
     act = trades.groupBy("trader_id").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.sum("last_qty").cast("bigint").alias("volume"),
+        F.try_sum("last_qty").alias("volume"),
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("security_id").alias("securities"),
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from quotewise.functions.json_lines import is_one_object
 from quotewise.operators.range_sums import RangeSum, range_sums
+from quotewise.ml.segments import customer_profiles
 from quotewise.operators.rollup import daily_rollup
+from quotewise.plans import trade_reports as R
 
 OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -47,3 +49,26 @@ def test_sums_over_ranges_hold_extreme_quantities(spark):
     points = spark.createDataFrame([("a", this), ("b", this), ("a", dt.date(2024, 6, 3))], "k string, as_of date")
     sums = range_sums(spark.createDataFrame(facts, "k string, trade_date date, qty bigint"), points, ["k"], [RangeSum("v", "qty", "previous_month")])
     assert {(r.k, r.as_of.month): r.v for r in sums.collect()} == {("a", 5): None, ("b", 5): 7, ("a", 6): 5}
+
+
+def test_one_large_group_leaves_the_reports_whole(spark):
+    """Two quantities of 9e18 add up beyond 64 bits in one security and customer."""
+    rows = [(k, 1, s, q, 2.0, dt.date(2024, 5, 6), side, c) for k, (s, q, side, c) in enumerate([("Z", 9 * 10**18, 1, 7), ("Z", 9 * 10**18, 1, 7), ("A", 5, 1, 8), ("A", 6, 2, 8)])]
+    trades = spark.createDataFrame(rows, "trade_report_id BIGINT, trader_id BIGINT, security_id STRING, last_qty BIGINT, last_px DOUBLE, trade_date DATE, side BIGINT, customer_id BIGINT")
+    trades = trades.withColumn("entity_id", F.col("customer_id"))
+    listed = spark.createDataFrame([(1, "T", 1, "E")], "trader_id BIGINT, trader_name STRING, legal_entity_id BIGINT, legal_entity_name STRING")
+    reports = {
+        "security_daily_stats": R.security_daily_stats(trades),
+        "security_weekly_vwap": R.security_weekly_vwap(trades),
+        "top_customers": R.top_customers_by_security_month(trades),
+        "monthly_rollup": R.entity_monthly_volume_rollup(trades).where("security_id IS NOT NULL"),
+        "ytd": R.entity_ytd_positions(trades, "2024-12-31"),
+        "activity": R.security_activity_summary(trades, trades),
+    }
+    for name, report in reports.items():
+        volumes = {r.security_id: r.volume for r in report.collect()}
+        assert volumes == {"Z": None, "A": 11}, name
+    assert {r.customer_id: r.buy_volume for r in R.customer_monthly_bias(trades).collect()} == {7: None, 8: 5}
+    assert {r.customer_id: r.volume for r in R.customer_activity_profile(trades, trades).collect()} == {7: None, 8: 11}
+    assert R.trader_activity_report(trades, listed).first().volume is None
+    assert customer_profiles(trades, trades).count() == 2
