@@ -151,12 +151,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.lower("text").alias("text"))
     schema = "id BIGINT, digest STRING, size BIGINT, keys ARRAY<BIGINT>, bits ARRAY<BIGINT>"
     sketched = materialize(texts.select("id", F.md5("text").alias("digest"), "text").mapInArrow(_sketch, schema))
-    copies = sketched.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    # Stored tables have a known size: joins with small ones then need no shuffle of
+    # sketches and texts.
+    copies = materialize(sketched.where("size > 0").groupBy("digest").agg(F.min("id").alias("first")))
     one_each = materialize(sketched.join(copies.select(F.col("first").alias("id")), "id", "left_semi").drop("digest"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id BIGINT, shingles ARRAY<BIGINT>, weights ARRAY<BIGINT>"))
         for end in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}"), F.col("weights").alias(f"weights_{end}")), end)

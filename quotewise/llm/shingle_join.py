@@ -141,12 +141,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketch = _sketch(shingle_levels(texts))
     sketched = materialize(texts.mapInArrow(sketch, "id BIGINT, size BIGINT, one BIGINT, two BIGINT, keys ARRAY<BIGINT>, bits ARRAY<BIGINT>"))
-    equal = sketched.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("first"))
+    # Stored tables have a known size: joins with small ones then need no shuffle of
+    # sketches and texts.
+    equal = materialize(sketched.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("first")))
     one_each = materialize(sketched.join(equal.select(F.col("first").alias("id")), "id", "left_semi").drop("one", "two"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id BIGINT, shingles ARRAY<BIGINT>"))
         for end in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
