@@ -7,7 +7,8 @@ output does not depend on partitioning, task order or retries.
 
 The expansion is the product of the two static lists (it is what the
 generator is for), so its size is fixed by the list sizes and the optional
-row limits, never by trade history.
+row limits, never by trade history.  Short lists would fit one task each, and
+so would their product; both are dealt out first, so that all cores share it.
 """
 
 from __future__ import annotations
@@ -53,6 +54,14 @@ def _with_occurrence(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     return df.withColumn(name, F.row_number().over(w))
 
 
+def _dealt_out(df: DataFrame) -> DataFrame:
+    """Rows spread evenly over the session's shuffle partitions.
+
+    Which side of the product keeps its partitions depends on the sizes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def synthetic_trades(
     counterparties: DataFrame,
     instruments: DataFrame,
@@ -74,7 +83,7 @@ def synthetic_trades(
     )
     cps = _with_occurrence(cps, ["trader_id", "entity_id"], "_cp_occ")
     ins = _with_occurrence(ins, ["isin", "price"], "_in_occ")
-    pairs = cps.crossJoin(ins)
+    pairs = _dealt_out(cps).crossJoin(_dealt_out(ins))
 
     def draw(k: int, *extra: Column) -> Column:
         return F.xxhash64(

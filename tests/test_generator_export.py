@@ -53,6 +53,15 @@ def test_generator_is_seeded_and_in_range(spark):
     assert bad.count() == 0
 
 
+def test_generator_shares_the_work_of_short_lists(spark):
+    cps = spark.createDataFrame([(k, k % 7) for k in range(200)], "trader_id bigint, entity_id bigint")
+    ins = spark.createDataFrame([(f"XS{k:010d}", 100.0) for k in range(300)], "isin string, price double")
+    trades = synthetic_trades(cps, ins, seed=3, end_time="2025-01-01T00:00:00")
+    per_task = [r["count"] for r in trades.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 8
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_export_matches_sql(spark):
     tables = data_dir("sf0.01")
     got = {r.pos: json.loads(r.json) for r in jobs.trade_report_export_job(spark, tables).collect()}
