@@ -4,9 +4,11 @@
 customer's rows in one task; a customer with a third of all requests would
 make that task a third of the job.  Here the rows are range-partitioned on
 the full ordering key (so a large group spreads over many partitions in
-order), numbered inside each partition, and shifted by the number of rows
-the same group has in earlier partitions.  The per-(partition, group) counts
-are a small table: at most one row per group and partition.
+order) and written once with their place in that layout.  A group's rows in a
+partition follow each other, so a row's number is its place, less the group's
+first place there, plus the number of rows the same group has in earlier
+partitions.  The per-(partition, group) places and counts are a small table:
+at most one row per group and partition.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from quotewise.session import materialize
 
 _PID = "_num_pid"
+_PLACE = "_num_place"
 
 
 def number_within_groups(
@@ -39,18 +42,22 @@ def number_within_groups(
     sort_key = [F.col(g) for g in group] + list(order)
     # The partition index is part of the result's meaning, so the sorted
     # layout is written once; recomputing a lost partition cannot move rows.
-    laid_out = materialize(df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).withColumn(_PID, F.spark_partition_id()))
-    local = Window.partitionBy(_PID, *group).orderBy(*order)
-    numbered = laid_out.withColumn("_num_local", F.row_number().over(local))
-    counts = laid_out.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("_num_count"))
+    laid_out = materialize(
+        df.repartitionByRange(n, *sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumns({_PID: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
+    counts = laid_out.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("_num_count"), F.min(_PLACE).alias("_num_first"))
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, *group, F.coalesce(F.sum("_num_count").over(before), F.lit(0)).alias("_num_offset"))
-    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [_PID, *group]], "_num_offset")
+    shift = F.coalesce(F.sum("_num_count").over(before), F.lit(0)) - F.col("_num_first") + 1
+    o = counts.select(*[F.col(c).alias(f"_o_{c}") for c in [_PID, *group]], shift.alias("_num_shift"))
+    if not group:
+        o = F.broadcast(o)  # one row per partition
     cond = F.col(_PID) == F.col(f"_o_{_PID}")
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     return (
-        numbered.join(o, cond, "inner")
-        .withColumn(name, (F.col("_num_offset") + F.col("_num_local")).cast("bigint"))
-        .drop(_PID, "_num_local", "_num_offset", *[f"_o_{c}" for c in [_PID, *group]])
+        laid_out.join(o, cond, "inner")
+        .withColumn(name, (F.col(_PLACE) + F.col("_num_shift")).cast("bigint"))
+        .drop(_PID, _PLACE, "_num_shift", *[f"_o_{c}" for c in [_PID, *group]])
     )

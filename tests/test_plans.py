@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 from quotewise import jobs
+from quotewise.operators.numbering import number_within_groups
 from quotewise.operators.range_sums import RangeSum, range_sums
 from tests.conftest import data_dir
 
@@ -50,3 +51,11 @@ def test_range_sums_read_only_the_dates_they_need(spark):
     points = spark.createDataFrame([(1, dt.date(2024, 5, 6))], "customer_id bigint, as_of date")
     plan = _scans(range_sums(trades, points, ["customer_id"], [RangeSum("v", "last_qty", "previous_month")]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_date,.*LessThanOrEqual\(trade_date,", plan)
+
+
+def test_numbering_a_table_moves_its_rows_once(spark):
+    trades = spark.read.parquet(f"{data_dir('sf0.001')}/trade_reports.parquet")
+    # the written layout is numbered where it lies; only one small row per partition moves
+    numbered = _plan(number_within_groups(trades, [], [trades.transact_time, trades.trade_report_id], name="pos"))
+    assert "BroadcastHashJoin" in numbered
+    assert "SortMergeJoin" not in numbered and "row_number" not in numbered
