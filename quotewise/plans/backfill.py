@@ -1,11 +1,14 @@
 """Backfill of enriched requests into a table partitioned by as-of day.
 
-The trade rollups are built once and shared by all chunks.  Requests are
-processed in calendar chunks (quarters by default); each chunk's days are
-written with dynamic partition overwrite, so running a set of days again
-replaces exactly those days, and running the whole backfill twice gives the
-same table.  A run records the chunks it finished under its run id; resuming
-with the same run id skips them, and an interrupted chunk is simply written
+A request's statistics look back up to two years, so requests enriched a
+quarter at a time would read and shuffle the same trades again for every
+quarter.  All requests that a run still has to write are therefore enriched in
+one pass and stored.  From there they go into the table in calendar chunks
+(quarters by default); each chunk's days are written with dynamic partition
+overwrite, so running a set of days again replaces exactly those days, and
+running the whole backfill twice gives the same table.  A run records the
+chunks it finished under its run id; resuming with the same run id neither
+enriches nor writes them again, and an interrupted chunk is simply written
 again.
 """
 
@@ -46,19 +49,22 @@ def backfill_enriched(
     if days is not None:
         requests = requests.where(F.col("as_of").isin([F.lit(d).cast("date") for d in days]))
     requests = materialize(requests.withColumn("_chunk", F.trunc(F.col("as_of"), chunk)))
-    history = TradeHistory(trades, successful, materialize=True)
 
     done = set()
     if table_exists(spark, progress):
         done = {r.chunk for r in spark.read.parquet(progress).collect()}
-    chunks = sorted(r._chunk for r in requests.select("_chunk").distinct().collect() if r._chunk is not None)
+    chunks = sorted(r._chunk for r in requests.select("_chunk").distinct().collect() if r._chunk is not None and r._chunk not in done)
+    if not chunks:
+        return run_id
+    history = TradeHistory(trades, successful, materialize=True)
+    enriched = enrich_with_history(requests.where(F.col("_chunk").isin(chunks)), history, liquidity_threshold)
+    # A day's requests lie together, so that few tasks write files for it.
+    enriched = materialize(enriched.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "as_of"))
     for c in chunks:
-        if c in done:
-            continue
-        part = requests.where(F.col("_chunk") == F.lit(c)).drop("_chunk")
-        enriched = enrich_with_history(part, history, liquidity_threshold)
         (
-            enriched.write.mode("overwrite")
+            enriched.where(F.col("_chunk") == F.lit(c))
+            .drop("_chunk")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of")
             .parquet(f"{table_dir}/data")

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quotewise.operators.metrics import TradeHistory
+from quotewise.plans import backfill
 from quotewise.plans.backfill import backfill_enriched, read_backfill
 from quotewise.plans.enrich import enrich
 from quotewise.plans.rollup_table import read_daily_rollup, refresh_daily_rollup
@@ -78,6 +79,24 @@ def test_backfill_rerun_and_resume(spark):
     assert _rows(again, expected.columns) == _rows(expected, expected.columns)
 
 
+def test_backfill_enriches_all_quarters_in_one_pass(spark, monkeypatch):
+    tables_dir = data_dir("sf0.001")
+    requests = spark.sql("SELECT id AS line_id, add_months(DATE'2024-02-01', 3 * int(id)) AS as_of FROM range(4)")
+    passes = []
+
+    def counted(part, *_):
+        passes.append(part.count())
+        return part
+
+    monkeypatch.setattr(backfill, "enrich_with_history", counted)
+    target = tempfile.mkdtemp(prefix="backfill-")
+    trades, ok = T.trade_reports(spark, tables_dir), T.successful_trade_reports(spark, tables_dir)
+    run = backfill_enriched(requests, trades, ok, target)
+    backfill_enriched(requests, trades, ok, target, run_id=run)
+    assert passes == [4]
+    assert spark.read.parquet(f"{target}/data").count() == 4
+
+
 def test_rollup_refresh_touches_changed_dates_only(spark):
     tables_dir = data_dir("sf0.001")
     trades = T.trade_reports(spark, tables_dir)
