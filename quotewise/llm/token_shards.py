@@ -13,6 +13,8 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotewise.llm.wavelet import WaveletMatrix
-from quotewise.llm.word_hashes import pieces
+from quotewise.llm.word_hashes import PIECE_BYTES, pieces
 
 #: A shard is closed once it has this many ids.
 SHARD_IDS = 2_000_000
-#: Words whose ids a Python worker keeps; beyond it starts anew.
-KEPT_WORDS = 500_000
+#: Words whose ids a Python worker keeps, some 150 bytes each; beyond it starts anew.
+#: Most of the time goes into words not seen before, so a long memory pays.
+KEPT_WORDS = 1_200_000
+#: New words in a line, and those given to the tokenizer at once.
+LINE_WORDS, ENCODED_AT_ONCE = 100, 20_000
+#: Text encoded in one go; the fewer pieces, the fewer times a word is looked up.
+ENCODED_BYTES = 4 * PIECE_BYTES
 
 SHARD = "part INT, seq INT, n_tokens BIGINT, doc_ids BINARY, ends BINARY, planes ARRAY<BINARY>, ranks ARRAY<BINARY>"
 
@@ -47,7 +54,18 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("Q", [0])
+        self.ids, self.ends = array("H" if self.bits <= 16 else "I"), array("q", [0])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as lines of many, which takes half the time of one by
+        one; an id belongs to the word in which its characters lie."""
+        lines = [words[k : k + LINE_WORDS] for k in range(0, len(words), LINE_WORDS)]
+        for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
+            ends = np.cumsum(np.fromiter(map(len, line), np.int64, len(line)) + 1)
+            places = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            self.known.update(zip(line, range(len(self.known), len(self.known) + len(line)), strict=True))
+            self.ends.extend((len(self.ids) + np.searchsorted(places, ends)).tolist())
+            self.ids.extend(encoding.ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text ends."""
@@ -56,19 +74,15 @@ class WordEncoder:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self.known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = len(self.known)
-            self.ids.extend(encoding.ids)
-            self.ends.append(len(self.ids))
-        ends = np.frombuffer(self.ends, np.uint64).astype(np.int64)
-        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        lengths = ends[numbers + 1] - ends[numbers]
-        after = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat(ends[numbers] - after[:-1], lengths) + np.arange(after[-1])
-        all_ids = np.frombuffer(self.ids, np.uint32)[source] if len(source) else np.empty(0, np.uint32)
-        per_text = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)
-        return all_ids, after[np.cumsum(per_text)]
+        numbers = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = np.arange(len(self.known), len(self.known) + len(new))
+        for some in np.array_split(new, 1 + len(new) // ENCODED_AT_ONCE):
+            self._learn([distinct[k] for k in some.tolist()])
+        of_words = pa.LargeListArray.from_arrays(np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, self.ids.typecode))
+        found = of_words.take(pa.array(numbers[coded.indices.to_numpy()]))
+        per_text = pc.list_value_length(words).to_numpy()
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.cumsum(per_text)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -101,9 +115,9 @@ def _shard_writer(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
             return pa.RecordBatch.from_pylist([row], _SHARD_SCHEMA)
 
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", ENCODED_BYTES):
                 found, after = encoder.encode(piece.column("text"))
-                found = np.insert(found, after, end_id).astype(np.uint16 if encoder.bits <= 16 else np.uint32)
+                found = np.insert(found, after, end_id)
                 after = after + np.arange(1, len(after) + 1)
                 docs.append(piece.column("doc_id").to_numpy(zero_copy_only=False))
                 ends.append(after + size)

@@ -16,7 +16,8 @@ BLOCK_BITS = 512
 
 
 def _parted(ids: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.concatenate([ids[~ones], ids[ones]])
+    # Taking by position is faster than selecting by mask where bits follow no pattern.
+    return np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
 
 
 class WaveletMatrix:
@@ -31,7 +32,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, ranks = [], []
         for k in reversed(range(bits)):
-            ones = (ids >> k & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << k)) != 0
             packed = np.packbits(ones, bitorder="little")
             packed = np.pad(packed, (0, -len(packed) % (BLOCK_BITS // 8)))
             per_block = np.bitwise_count(packed.view("<u8")).reshape(-1, BLOCK_BITS // 64).sum(axis=1)
@@ -99,9 +100,9 @@ class WaveletMatrix:
         """All ids in order, joined from the last plane up."""
         ids = np.zeros(self.length, np.uint32 if len(self.planes) > 16 else np.uint16)
         for k in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").view(bool)
             merged = np.empty_like(ids)
-            merged[~ones] = ids[: self.zeros[k]]
-            merged[ones] = ids[self.zeros[k] :] | ids.dtype.type(1 << (len(self.planes) - 1 - k))
+            merged[np.flatnonzero(~ones)] = ids[: self.zeros[k]]
+            merged[np.flatnonzero(ones)] = ids[self.zeros[k] :] | ids.dtype.type(1 << (len(self.planes) - 1 - k))
             ids = merged
         return ids

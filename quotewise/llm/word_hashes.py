@@ -53,14 +53,14 @@ class Words(NamedTuple):
         return np.bincount(self.row, minlength=self.rows)
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about PIECE_BYTES of text each; a longer text is
+def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of text each; a longer text is
     a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(batch):
         done = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + PIECE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
         yield batch.slice(first, last - first)
         first = last
 
