@@ -13,7 +13,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import repeat
 from operator import itemgetter
 
 import numpy as np
@@ -29,8 +28,9 @@ from quotewise.llm.word_hashes import PIECE_BYTES, pieces
 
 #: A shard is closed once it has this many ids.
 SHARD_IDS = 2_000_000
-#: Words whose ids a Python worker keeps, some 150 bytes each; beyond it starts anew.
-#: Most of the time goes into words not seen before, so a long memory pays.
+#: Words whose ids a Python worker keeps; beyond it starts anew.  Most of the time goes
+#: into words not seen before, so a long memory pays.  It outlives the task, beside
+#: whatever the worker does next, so words lie in one Arrow array, some 30 bytes each.
 KEPT_WORDS = 1_200_000
 #: New words in a line, and those given to the tokenizer at once.
 LINE_WORDS, ENCODED_AT_ONCE = 100, 20_000
@@ -53,7 +53,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.ends = array("H" if self.bits <= 16 else "I"), array("q", [0])
 
     def _learn(self, words: list[str]) -> None:
@@ -63,7 +63,6 @@ class WordEncoder:
         for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
             ends = np.cumsum(np.fromiter(map(len, line), np.int64, len(line)) + 1)
             places = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            self.known.update(zip(line, range(len(self.known), len(self.known) + len(line)), strict=True))
             self.ends.extend((len(self.ids) + np.searchsorted(places, ends)).tolist())
             self.ids.extend(encoding.ids)
 
@@ -71,14 +70,16 @@ class WordEncoder:
         """The ids of all texts in one array, and where each text ends."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = pc.dictionary_encode(pc.list_flatten(words))
-        distinct = coded.dictionary.to_pylist()
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        numbers = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        numbers = np.full(len(coded.dictionary), -1)
+        places = pc.index_in(self.known, coded.dictionary)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(numbers < 0)
         numbers[new] = np.arange(len(self.known), len(self.known) + len(new))
         for some in np.array_split(new, 1 + len(new) // ENCODED_AT_ONCE):
-            self._learn([distinct[k] for k in some.tolist()])
+            self._learn(coded.dictionary.take(pa.array(some)).to_pylist())
+        self.known = pa.concat_arrays([self.known, coded.dictionary.take(pa.array(new))])
         of_words = pa.LargeListArray.from_arrays(np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, self.ids.typecode))
         found = of_words.take(pa.array(numbers[coded.indices.to_numpy()]))
         per_text = pc.list_value_length(words).to_numpy()
