@@ -5,9 +5,14 @@ all texts, so its pairs are not made as rows:
 
 1. Every member is compared with one leader of its group; of groups with the same
    members one is enough.
-2. Groups that still hold several classes are cut into tiles: pairs of blocks of
-   bounded length.  A task compares small sketches of a whole tile at once and
-   returns only pairs of different classes that may be similar.
+2. Of small groups that still hold several classes, the pairs of different classes
+   and like sizes are made.  Most come from many groups at once, and count once.
+3. Larger ones are cut into tiles: pairs of blocks of bounded length.  A task
+   compares small sketches of a whole tile at once and returns only pairs of
+   different classes that may be similar.
+
+Sketches are long beside ids and sizes, so they are joined last, to pairs that sizes
+do not rule out and to the members of large groups.
 
 All pairs that the sketches leave over are checked exactly, so every pair of a
 group is either checked, ruled out by its sketches, or inside one class already.
@@ -28,6 +33,8 @@ from quotewise.session import materialize
 #: Members of a tile's side.  Larger groups are also cut into bands of sizes, and
 #: only neighbouring bands meet.
 BLOCK_ROWS = 2_048
+#: Members of a group whose pairs are made as rows, at most.
+FEW_ROWS = 64
 
 #: Pairs and sketch words that a task holds at once.
 _PAIRS_AT_ONCE, _WORDS_AT_ONCE = 1 << 20, 1 << 23
@@ -36,6 +43,9 @@ _PAIRS_AT_ONCE, _WORDS_AT_ONCE = 1 << 20, 1 << 23
 #: row of 64-bit words each.
 MayLink = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+#: Added to bounds on ratios, so that rounding rules out no pair.
+_ROUNDING = 1e-9
+
 _PAIRS = "a BIGINT, b BIGINT"
 _MEMBER = ["id", "class", "size", "bits"]
 
@@ -74,19 +84,24 @@ def classes_of_groups(members: DataFrame, sketches: DataFrame, may_link: MayLink
     groups = groups.groupBy("n", "low", "high", "all").agg(F.min("key").alias("key"))
     grouped = materialize(crowded.join(groups.select("key", "n", F.expr("if(key % 2 = 0, low, high)").alias("leader")), "key"))
     stars = grouped.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    links = materialize(linked(_sketched_pairs(stars, sketches, may_link)))
+    sizes = materialize(sketches.select("id", "size").distinct())
+    links = materialize(linked(_sketched_pairs(stars, sizes, sketches, may_link, band_ratio)))
     classes = connected_components(links)
 
     placed = grouped.where("n > 2").join(classes.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left")
     placed = placed.select("key", "id", "n", F.coalesce("class", "id").alias("class"))
     several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
     band = F.when(F.col("n") > BLOCK_ROWS, F.floor(F.log("size") / float(np.log(band_ratio)))).otherwise(0).cast("int")
-    mixed = materialize(placed.join(several, "key").join(sketches, "id").withColumn("band", band))
-    more = materialize(linked(_tiled_pairs(mixed, may_link)))
+    mixed = materialize(placed.join(several, "key").join(sizes, "id").withColumn("band", band))
+    few = _sketched_pairs(_pairs_of_few(mixed.where(F.col("n") <= FEW_ROWS), band_ratio), sizes, sketches, may_link, band_ratio)
+    many = _tiled_pairs(mixed.where(F.col("n") > FEW_ROWS), sketches, may_link)
+    more = materialize(linked(few.union(many).distinct()))
     return classes if more.isEmpty() else connected_components(links.union(more))
 
 
-def _sketched_pairs(pairs: DataFrame, sketches: DataFrame, may_link: MayLink) -> DataFrame:
+def _sketched_pairs(pairs: DataFrame, sizes: DataFrame, sketches: DataFrame, may_link: MayLink, band_ratio: float) -> DataFrame:
+    """Those of ``pairs`` that may link, by their sizes and then by their sketches."""
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = np.minimum(_lengths(batch.column("bits_a")), _lengths(batch.column("bits_b")))
@@ -97,11 +112,30 @@ def _sketched_pairs(pairs: DataFrame, sketches: DataFrame, may_link: MayLink) ->
                 yield part.select(["a", "b"]).filter(pa.array(wanted))
 
     for end in "ab":
-        pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+        pairs = pairs.join(sizes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}")), end)
+    pairs = materialize(pairs.where(F.greatest("size_a", "size_b") <= F.least("size_a", "size_b") * (band_ratio + _ROUNDING)))
+    for end in "ab":
+        pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")), [end, f"size_{end}"])
     return pairs.mapInArrow(keep, _PAIRS)
 
 
-def _tiled_pairs(mixed: DataFrame, may_link: MayLink) -> DataFrame:
+def _pairs_of_few(members: DataFrame, band_ratio: float) -> DataFrame:
+    """Pairs of different classes and like sizes within each small group."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_runs(batches, "key"):
+            keys, ids, classes, sizes = (groups.column(name).to_numpy() for name in ("key", "id", "class", "size"))
+            for a, b in _tile_pairs(keys, np.full(len(keys), 2)):
+                like = np.maximum(sizes[a], sizes[b]) <= np.minimum(sizes[a], sizes[b]) * (band_ratio + _ROUNDING)
+                wanted = like & (classes[a] != classes[b])
+                ends = ids[a[wanted]], ids[b[wanted]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+    rows = members.select("key", "id", "class", "size").repartition("key").sortWithinPartitions("key")
+    return rows.mapInArrow(pair, _PAIRS).distinct()
+
+
+def _tiled_pairs(mixed: DataFrame, sketches: DataFrame, may_link: MayLink) -> DataFrame:
     """Pairs of different classes in neighbouring bands of a group that may link."""
     parts = mixed.groupBy("key", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
     placed = mixed.join(parts, ["key", "band"]).withColumn("part", F.expr("pmod(xxhash64(id), parts)").cast("int")).drop("parts")
@@ -112,7 +146,7 @@ def _tiled_pairs(mixed: DataFrame, may_link: MayLink) -> DataFrame:
     same = (F.col("band") == F.col("band_b")) & (F.col("part") == F.col("part_b"))
     left = tiles.select("key", "band", "part", "tile", F.when(same, 2).otherwise(0).alias("side"))
     right = tiles.where(~same).select("key", F.col("band_b").alias("band"), F.col("part_b").alias("part"), "tile", F.lit(1).alias("side"))
-    dealt = placed.join(left.union(right), ["key", "band", "part"]).select("tile", "side", *_MEMBER)
+    dealt = placed.join(left.union(right), ["key", "band", "part"]).join(sketches, ["id", "size"]).select("tile", "side", *_MEMBER)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_runs(batches, "tile"):

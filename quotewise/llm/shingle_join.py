@@ -144,7 +144,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # Stored tables have a known size: joins with small ones then need no shuffle of
     # sketches and texts.
     equal = materialize(sketched.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("first")))
-    one_each = materialize(sketched.join(equal.select(F.col("first").alias("id")), "id", "left_semi").drop("one", "two"))
+    one_each = sketched.select("id", "keys").join(equal.select(F.col("first").alias("id")), "id", "left_semi")
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs)
@@ -155,7 +155,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         return pairs.mapInArrow(_intersect, "a BIGINT, b BIGINT")
 
     members = one_each.select(F.explode("keys").alias("key"), "id")
-    classes = classes_of_groups(members, one_each.select("id", "size", "bits"), may_overlap(PERCENT / 100), linked, 100 / PERCENT)
+    classes = classes_of_groups(members, sketched.select("id", "size", "bits"), may_overlap(PERCENT / 100), linked, 100 / PERCENT)
     of_first = classes.select(F.col("node").alias("first"), F.col("component").alias("component"))
     named = equal.join(of_first, "first", "left").select("size", "one", "two", F.coalesce("component", "first").alias("component"))
     return sketched.join(named, ["size", "one", "two"], "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quotewise.llm import group_links, shingle_join
@@ -57,6 +58,7 @@ def texts():
 @pytest.mark.parametrize("block", [2_048, 16])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, texts, block):
     monkeypatch.setattr(group_links, "BLOCK_ROWS", block)
+    monkeypatch.setattr(group_links, "FEW_ROWS", min(block // 4, group_links.FEW_ROWS))
     monkeypatch.setattr(shingle_join, "COMMON_LEAST", 4)
     rows = spark.createDataFrame([(i, t, 1, "x", "y") for i, t in texts.items()], SCHEMA)
     assert sorted(map(tuple, similar_documents(rows).collect())) == by_comparing_all(texts)
@@ -66,3 +68,14 @@ def test_repeated_rows_are_returned_and_nothing_gives_nothing(spark):
     rows = spark.createDataFrame([(4, "a b c d e", 1, "", "")] * 3 + [(2, "a b c d e", 1, "", "")], SCHEMA)
     assert sorted(map(tuple, similar_documents(rows).collect())) == [(2, 2, 2)] + [(4, 2, 2)] * 3
     assert similar_documents(rows.limit(0)).collect() == []
+
+
+def test_sketches_are_compared_only_for_texts_of_like_sizes(spark):
+    def like(size_a, size_b, bits_a, bits_b):
+        assert (np.maximum(size_a, size_b) <= 1.25 * np.minimum(size_a, size_b)).all()
+        return size_a > 0
+
+    sketches = spark.createDataFrame([(k, 10 * 2 ** (k // 2), [k] * 8) for k in range(12)], "id BIGINT, size BIGINT, bits ARRAY<BIGINT>")
+    members = spark.createDataFrame([(key, k) for key in (1, 2) for k in range(12)], "key BIGINT, id BIGINT")
+    classes = group_links.classes_of_groups(members, sketches, like, lambda pairs: pairs, 1.25)
+    assert sorted(map(tuple, classes.collect())) == [(k, k - k % 2) for k in range(12)]
