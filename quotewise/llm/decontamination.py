@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewise.llm.word_hashes import Words, hashed_words, mix, pieces
+from quotewise.session import materialize
 
 TERMS = 1 << 16
 RANK = 64
@@ -43,6 +44,9 @@ RUN_WORDS = 4
 COMMON_RUN = 100
 #: Benchmark passages that one reading of the corpus looks for.
 PASSAGES_AT_ONCE = 20_000
+#: Text searched in one go.  Each Python worker holds some thirty bytes for each of it,
+#: and smaller pieces take no longer.
+SEARCHED_BYTES = 1_000_000
 
 
 class Passages(NamedTuple):
@@ -82,7 +86,7 @@ def _passage_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     passages."""
     total = np.zeros(TERMS + 1, np.int64)
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", SEARCHED_BYTES):
             words = hashed_words(piece.column("text"))
             counts = words.counts()
             at = np.arange(len(words.hash)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -232,7 +236,7 @@ def _search(passages: Passages, idf: np.ndarray, basis: np.ndarray, cosine: floa
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", SEARCHED_BYTES):
                 words = hashed_words(piece.column("text"))
                 if not len(words.hash):
                     continue
@@ -319,4 +323,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.45,
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark passage."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    # A stored table has a known size: while leaks are few, the join shuffles no texts.
+    leaks = materialize(find_leaks(documents, benchmark).select("doc_id").distinct())
+    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
